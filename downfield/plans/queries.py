@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.operators import ingest, quality, reports
+from downfield.operators import approx, ingest, ppa_model, quality, ratings, reports
 from downfield.operators.plays import clean_plays, filter_plays, tag_plays
 from downfield.operators.stats import filter_game_stats, team_game_stats
 from downfield.plans import jobs
@@ -284,3 +284,22 @@ def ingest_payload_slices(spark: SparkSession, tables_dir: str, raw_root: str |
     already = payload_io.list_raw_store(spark, root).select("path")
     stored = listed.unionByName(already)
     return payload_io.land_payload_slices(spark, _payloads(spark, tables_dir), stored, root, f"{work}/staged")
+
+
+# --- estimates and models ---------------------------------------------------------------------
+
+
+def approx_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_games(_feed(spark, tables_dir))
+
+
+def approx_yards_gained_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_yards_gained_quantiles(_plays(spark, tables_dir))
+
+
+def opponent_adjusted_ypp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.opponent_adjusted_ypp(_stats(spark, tables_dir))
+
+
+def expected_points_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ppa_model.expected_points_model(_plays(spark, tables_dir))
