@@ -43,14 +43,17 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     ).drop("_copy_rank")
 
 
-def normalize_plays(df: DataFrame) -> DataFrame:
+def normalize_plays(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Raw columns to the plays contract: ``wallclock`` parsed to an instant (null when
-    unreadable), the slice ``year`` renamed ``season``; slice-only columns dropped."""
+    unreadable), the slice ``year`` renamed ``season``; slice-only columns dropped except those
+    named in ``keep``, which follow the contract columns."""
     cols = [
         parse_wallclock("wallclock").alias("wallclock") if c == "wallclock" else F.col(c)
         for c in SOURCE_COLUMNS
     ]
-    return df.select(*cols, F.col("year").cast("int").alias("season"), F.col("week").cast("int"))
+    return df.select(
+        *cols, F.col("year").cast("int").alias("season"), F.col("week").cast("int"), *[F.col(c) for c in keep]
+    )
 
 
 def clean_plays(feed: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -129,3 +129,28 @@ def contract_type_names() -> list[tuple[str, str]]:
     """(column, Spark SQL type name) of the raw feed contract: 27 source fields, then year and week."""
     out = [(n, t.simpleString()) for n, t in SOURCE_FIELDS]
     return out + [("year", "int"), ("week", "int")]
+
+# The raw feed as landed: source fields, the slice's path values, and when the slice landed.
+FEED_SCHEMA = StructType(
+    [StructField(n, t) for n, t in SOURCE_FIELDS]
+    + [
+        StructField("year", IntegerType()),
+        StructField("week", IntegerType()),
+        StructField("team_key", StringType()),
+        StructField("landed_at", TimestampType()),
+    ]
+)
+
+FETCH_LOG_SCHEMA = StructType(
+    [
+        StructField("attempt_id", LongType()),
+        StructField("year", IntegerType()),
+        StructField("week", IntegerType()),
+        StructField("team", StringType()),
+        StructField("attempt", IntegerType()),
+        StructField("http_status", IntegerType()),
+        StructField("n_plays", IntegerType()),
+        StructField("attempted_at", TimestampType()),
+        StructField("message", StringType()),
+    ]
+)
