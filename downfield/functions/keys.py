@@ -39,3 +39,25 @@ def parse_slice_path(path: Column | str) -> dict[str, Column]:
         "week": F.when(matches, F.regexp_extract(p, SLICE_PATH_PATTERN, 2).try_cast("int")),
         "team_key": F.when(matches, F.regexp_extract(p, SLICE_PATH_PATTERN, 3)),
     }
+
+
+def null_aware_parts(col: Column, dtype) -> list[Column]:
+    """Columns to hash so that nulls count: Spark's hash functions skip null inputs, so
+    ``(null, 5)`` and ``(5, null)`` would hash alike. A never-null flag goes before every value,
+    and a struct is expanded into its fields."""
+    from pyspark.sql.types import StructType
+
+    if isinstance(dtype, StructType):
+        parts = [col.isNull()]
+        for f in dtype.fields:
+            parts += null_aware_parts(col.getField(f.name), f.dataType)
+        return parts
+    return [col.isNull(), col]
+
+
+def row_hash(columns: list[tuple[str, object]]) -> Column:
+    """A 96-bit, null-aware hash of the named columns (typed ``(name, dtype)`` pairs)."""
+    parts: list[Column] = []
+    for name, dtype in columns:
+        parts += null_aware_parts(F.col(name), dtype)
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))

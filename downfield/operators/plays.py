@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.functions.timeparse import parse_wallclock
-from downfield.schema import KEY_COLUMNS, PLAYS_COLUMNS, SOURCE_COLUMNS, TAGGED_COLUMNS
+from downfield.functions.keys import row_hash
+from downfield.schema import KEY_COLUMNS, PLAYS_COLUMNS, SOURCE_COLUMNS, SOURCE_FIELDS, TAGGED_COLUMNS
 
 BIG_PLAY_YARDS = 20
 
@@ -35,7 +36,7 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     The ``row_number() = 1`` filter lets Spark put a per-partition group limit before the shuffle,
     so each key's copies are cut to one on the map side.
     """
-    content = F.xxhash64(*[F.col(c) for c in SOURCE_COLUMNS])
+    content = row_hash(SOURCE_FIELDS).getField("h64")
     order = [F.col("landed_at").desc_nulls_last(), F.col("team_key").desc_nulls_last(), content.desc()]
     w = Window.partitionBy(*KEY_COLUMNS).orderBy(*order)
     return raw.filter(has_keys()).withColumn("_copy_rank", F.row_number().over(w)).filter(
