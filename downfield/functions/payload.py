@@ -4,7 +4,9 @@ Bodies are parsed once into Spark's ``VARIANT`` type, which keeps each JSON valu
 every field can be checked strictly against the play schema: an integer field takes a JSON
 integer in range, ``ppa`` any number, ``scoring`` true/false, a text field a JSON string and
 ``clock`` an object of integers. A value of the wrong JSON type is null in that field only, and is
-reported as a type mismatch by the record splitter. All of it runs as built-in expressions.
+reported as a type mismatch by the record splitter. Each element is first cast to a struct of
+per-field variants (field names matched exactly), so every field is located once; all of it runs
+as built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from downfield.schema import SOURCE_FIELDS
 
+# Each source field as a variant, so one cast splits an element into its fields.
+ELEMENT_FIELDS_TYPE = "struct<" + ",".join(f"`{name}`:variant" for name, _ in SOURCE_FIELDS) + ">"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,12 +30,13 @@ def body_elements(body: Column | str) -> Column:
     b = _col(body)
     t = F.trim(b)
     looks_like_array = t.startswith("[") & t.endswith("]")
-    parsed = F.try_parse_json(b)
-    return F.when(looks_like_array, parsed.try_cast("array<variant>"))
+    return F.when(looks_like_array, F.try_parse_json(b).try_cast("array<variant>"))
 
 
-def _get(v: Column, path: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(path))
+def element_fields(element: Column | str) -> Column:
+    """An element split into its 27 source fields, each still a variant; null unless the element
+    is a JSON object. Unknown fields are dropped."""
+    return F.try_variant_get(_col(element), "$", ELEMENT_FIELDS_TYPE)
 
 
 def _kind(v: Column) -> Column:
@@ -67,12 +73,14 @@ def _scalar(v: Column, dtype) -> tuple[Column, Column]:
     return value, F.coalesce(mismatch, F.lit(False))
 
 
-def _field(element: Column, name: str, dtype) -> tuple[Column, Column]:
-    v = _get(element, f"$.{name}")
+def _field(fields: Column, name: str, dtype) -> tuple[Column, Column]:
+    v = fields.getField(name)
     if isinstance(dtype, StructType):
         kind = _kind(v)
         is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
-        parts = [(f.name, _scalar(_get(v, f"$.{f.name}"), f.dataType)) for f in dtype.fields]
+        inner_type = "struct<" + ",".join(f"`{f.name}`:variant" for f in dtype.fields) + ">"
+        inner = _typed(v, inner_type)
+        parts = [(f.name, _scalar(inner.getField(f.name), f.dataType)) for f in dtype.fields]
         value = F.when(is_object, F.struct(*[val.alias(n) for n, (val, _) in parts]))
         nested_bad = F.lit(False)
         for _, (_, bad) in parts:
@@ -82,16 +90,16 @@ def _field(element: Column, name: str, dtype) -> tuple[Column, Column]:
     return _scalar(v, dtype)
 
 
-def decode_element(element: Column | str) -> dict[str, Column]:
-    """The 27 typed source fields of one array element, by name."""
-    e = _col(element)
-    return {name: _field(e, name, dtype)[0].alias(name) for name, dtype in SOURCE_FIELDS}
+def decode_fields(fields: Column | str) -> dict[str, Column]:
+    """The 27 typed source fields, by name, from an ``element_fields`` struct."""
+    f = _col(fields)
+    return {name: _field(f, name, dtype)[0].alias(name) for name, dtype in SOURCE_FIELDS}
 
 
-def element_type_mismatch(element: Column | str) -> Column:
+def fields_type_mismatch(fields: Column | str) -> Column:
     """True when a present, non-null field of the play schema has the wrong JSON type."""
-    e = _col(element)
+    f = _col(fields)
     flag = F.lit(False)
     for name, dtype in SOURCE_FIELDS:
-        flag = flag | _field(e, name, dtype)[1]
+        flag = flag | _field(f, name, dtype)[1]
     return flag

@@ -8,6 +8,7 @@ are split by game so that a game's plays never sit on both sides of the split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -62,9 +63,14 @@ def expected_points_model(plays: DataFrame, modulus: int = 5) -> DataFrame:
     """Train on plays of games not held out, predict the held-out plays: gameId, id, ppa and the
     predicted value."""
     usable = model_plays(plays).select("gameId", "id", "ppa", *[c for c in FEATURES])
-    train = usable.filter(~is_held_out(modulus))
+    # Fitting makes several passes (two indexers, the solver); keep the training columns cached
+    # for them rather than re-running the de-duplication each time.
+    train = usable.filter(~is_held_out(modulus)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_ppa_model(train)
+    finally:
+        train.unpersist()
     test = usable.filter(is_held_out(modulus))
-    model = fit_ppa_model(train)
     return model.transform(_prepared(test)).select("gameId", "id", "ppa", F.col("predicted").cast("double"))
 
 

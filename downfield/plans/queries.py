@@ -263,8 +263,8 @@ def split_corrupt_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every element, write the rejects with their reason to a quarantine table, and
     return the classification."""
     records = payload_io.split_corrupt_records(_payloads(spark, tables_dir))
-    payload_io.quarantine_rejects(records, f"{new_work_dir(spark, 'rejects')}/rejected")
-    return records
+    result = payload_io.write_split_records(records, f"{new_work_dir(spark, 'split')}/records")
+    return payload_io.read_split_records(spark, result)
 
 
 def preview_raw_slices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from downfield.functions.keys import slice_path, team_key
-from downfield.functions.payload import body_elements, decode_element, element_type_mismatch
+from downfield.functions.payload import body_elements, decode_fields, element_fields, fields_type_mismatch
 from downfield.schema import RAW_PLAY_SCHEMA, SOURCE_COLUMNS
 from downfield.sources.tables import path_exists
 
@@ -23,17 +23,18 @@ SLICE_COLUMNS = ["year", "week", "team"]
 
 
 def _exploded(payloads: DataFrame, body_col: str = "body") -> DataFrame:
-    """One row per element of every body that is a valid JSON array: fetch_id, slice, pos, el."""
+    """One row per element of every body that is a valid JSON array: fetch_id, slice, pos, the
+    element ``el`` and its fields ``f`` (computed once per element)."""
     return payloads.select(
         "fetch_id", *SLICE_COLUMNS, F.posexplode(body_elements(body_col)).alias("pos", "el")
-    )
+    ).withColumn("f", element_fields("el"))
 
 
 def decode_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed play rows from response bodies: fetch_id, pos, the request's year, week and team,
     then the 27 source fields. A body that is not one JSON array, or ``[]``, gives no rows; a
     field absent, null or of the wrong JSON type is null; unknown fields are ignored."""
-    fields = decode_element("el")
+    fields = decode_fields("f")
     return _exploded(payloads, body_col).select(
         "fetch_id", F.col("pos").cast("int"), *SLICE_COLUMNS, *[fields[c] for c in SOURCE_COLUMNS]
     )
@@ -41,62 +42,71 @@ def decode_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
 
 def split_corrupt_records(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     """Every element classified good or rejected, plus one rejected row (pos null) per body that
-    is not a JSON array. Reasons, first match: unparseable_body, type_mismatch, missing_key."""
-    fields = decode_element("el")
-    elements = _exploded(payloads, body_col).select(
+    is not a JSON array. Reasons, first match: unparseable_body, type_mismatch, missing_key.
+    Each body is parsed once: a broken body becomes a single placeholder element."""
+    parsed = payloads.select("fetch_id", body_elements(body_col).alias("_els"))
+    broken = F.col("_els").isNull()
+    placeholder = F.array(F.lit(None).cast("variant"))
+    rows = parsed.select(
+        "fetch_id", broken.alias("_broken"),
+        F.posexplode(F.when(broken, placeholder).otherwise(F.col("_els"))).alias("_pos", "el"),
+    ).withColumn("f", element_fields("el"))
+    fields = decode_fields("f")
+    game_id = F.when(~F.col("_broken"), fields["gameId"])
+    play_id = F.when(~F.col("_broken"), fields["id"])
+    reason = (
+        F.when(F.col("_broken"), "unparseable_body")
+        .when(fields_type_mismatch("f"), "type_mismatch")
+        .when(fields["gameId"].isNull() | fields["id"].isNull(), "missing_key")
+    )
+    return rows.select(
         "fetch_id",
-        F.col("pos").cast("int"),
-        element_type_mismatch("el").alias("_bad_type"),
-        fields["gameId"],
-        fields["id"],
-    )
-    reason = F.when(F.col("_bad_type"), "type_mismatch").when(
-        F.col("gameId").isNull() | F.col("id").isNull(), "missing_key"
-    )
-    per_element = elements.select(
-        "fetch_id",
-        "pos",
+        F.when(~F.col("_broken"), F.col("_pos")).cast("int").alias("pos"),
         F.when(reason.isNull(), "good").otherwise("rejected").alias("status"),
         reason.alias("reason"),
-        "gameId",
-        "id",
+        game_id.cast("long").alias("gameId"),
+        play_id.cast("string").alias("id"),
     )
-    broken = payloads.filter(body_elements(body_col).isNull()).select(
-        "fetch_id",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit("rejected").alias("status"),
-        F.lit("unparseable_body").alias("reason"),
-        F.lit(None).cast("long").alias("gameId"),
-        F.lit(None).cast("string").alias("id"),
-    )
-    return per_element.unionByName(broken)
 
 
 @dataclass(frozen=True)
 class SplitResult:
-    rejected_path: str
+    path: str
+    good: int
     rejected: int
 
+    @property
+    def quarantine_path(self) -> str:
+        """The rejected records, with their reason."""
+        return f"{self.path}/status=rejected"
+
+
+def write_split_records(records: DataFrame, path: str) -> SplitResult:
+    """Write the output of ``split_corrupt_records`` partitioned by status, so the
+    ``status=rejected`` folder is the quarantine, and count both sides in the same pass."""
+    obs = Observation("split_records")
+    observed = records.observe(
+        obs,
+        F.count_if(F.col("status") == "good").alias("good"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+    )
+    observed.write.mode("overwrite").partitionBy("status").parquet(path)
+    return SplitResult(path, int(obs.get["good"]), int(obs.get["rejected"]))
 
-def quarantine_rejects(records: DataFrame, path: str) -> SplitResult:
-    """Write the rejected rows of ``split_corrupt_records`` with their reason to a quarantine
-    table and return how many there were."""
-    from downfield.sources.sinks import write_quarantine
 
-    n = write_quarantine(records.filter(F.col("status") == "rejected"), path)
-    return SplitResult(path, n)
+def read_split_records(spark: SparkSession, result: SplitResult) -> DataFrame:
+    return spark.read.parquet(result.path).select("fetch_id", "pos", "status", "reason", "gameId", "id")
 
 
 def preview_raw_slices(payloads: DataFrame, n: int = 3, body_col: str = "body") -> DataFrame:
     """Per body, its first ``n`` plays and total play count: position, id, playType,
     yardsGained, down and distance, decoded as in ``decode_payloads``."""
-    fields = decode_element("el")
-    total = F.size(body_elements(body_col))
-    withtotal = payloads.select("fetch_id", *SLICE_COLUMNS, body_col, total.alias("total_plays"))
-    return withtotal.select(
-        "fetch_id", *SLICE_COLUMNS, "total_plays",
-        F.posexplode(F.slice(body_elements(body_col), 1, n)).alias("pos", "el"),
-    ).select(
+    fields = decode_fields("f")
+    parsed = payloads.select("fetch_id", *SLICE_COLUMNS, body_elements(body_col).alias("_els"))
+    return parsed.select(
+        "fetch_id", *SLICE_COLUMNS, F.size("_els").alias("total_plays"),
+        F.posexplode(F.slice("_els", 1, n)).alias("pos", "el"),
+    ).withColumn("f", element_fields("el")).select(
         "fetch_id", *SLICE_COLUMNS, F.col("pos").cast("int"), F.col("total_plays").cast("int"),
         fields["id"], fields["playType"], fields["yardsGained"], fields["down"], fields["distance"],
     )

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from downfield.operators.ingest import ingest_outcomes
 from downfield.schema import FETCH_LOG_SCHEMA
 from downfield.sources.tables import path_exists
+from downfield.streaming.plays_stream import use_disk_backed_state
 
 SLICE_KEY = ["year", "week", "team"]
 
@@ -80,6 +81,7 @@ def start_outcome_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    use_disk_backed_state(spark)
     writer = (
         latest_attempt_state(fetch_log_stream(spark, landing_dir, max_files_per_trigger))
         .writeStream.outputMode("update")
