@@ -28,8 +28,9 @@ def _col(c: Column | str) -> Column:
 def body_elements(body: Column | str) -> Column:
     """The body as ``array<variant>``; null unless the whole text is one valid JSON array."""
     b = _col(body)
-    t = F.trim(b)
-    looks_like_array = t.startswith("[") & t.endswith("]")
+    # The parser accepts trailing text after the array, so the closing bracket is checked too;
+    # surrounding whitespace (newlines included) is allowed.
+    looks_like_array = b.rlike(r"^\s*\[") & b.rlike(r"\]\s*$")
     return F.when(looks_like_array, F.try_parse_json(b).try_cast("array<variant>"))
 
 

@@ -44,6 +44,11 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     ).drop("_copy_rank")
 
 
+def dedupe_plays(plays: DataFrame) -> DataFrame:
+    """One row per ``(gameId, id)`` (see ``latest_copies``); keyless rows are dropped."""
+    return latest_copies(plays)
+
+
 def normalize_plays(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Raw columns to the plays contract: ``wallclock`` parsed to an instant (null when
     unreadable), the slice ``year`` renamed ``season``; slice-only columns dropped except those
@@ -100,26 +105,37 @@ def success_flag() -> Column:
     )
 
 
+def offense_perspective(plays: DataFrame) -> DataFrame:
+    """Plays seen from the offense: ``team`` = offense, ``opponent`` = defense, ``is_home`` =
+    (home = offense), null when either is null; with the keys and the five play measures."""
+    return plays.select(
+        "gameId", "id", "season", "week",
+        F.col("offense").alias("team"), F.col("defense").alias("opponent"),
+        (F.col("home") == F.col("offense")).alias("is_home"),
+        "yardsGained", "ppa", "scoring", "down", "distance",
+    )
+
+
+def third_down_flags() -> tuple[Column, Column]:
+    """(is_third_down, is_third_down_conversion); the conversion is null on a third down with a
+    null gain."""
+    down = F.col("down")
+    return down == 3, (down == 3) & (F.col("yardsGained") >= F.col("distance"))
+
+
+def big_play_flag(yards: int = BIG_PLAY_YARDS) -> Column:
+    """A gain of at least ``yards``; null on a null gain."""
+    return F.col("yardsGained") >= F.lit(yards)
+
+
 def tag_plays(plays: DataFrame, big_play_yards: int = BIG_PLAY_YARDS) -> DataFrame:
     """Scrimmage plays from the offense's view with success, third-down, conversion and big-play
     flags. A null gain leaves the conversion (on third down) and big-play flags null."""
-    gain = F.col("yardsGained")
-    down = F.col("down")
-    return scrimmage_plays(plays).select(
-        "gameId",
-        "id",
-        "season",
-        "week",
-        F.col("offense").alias("team"),
-        F.col("defense").alias("opponent"),
-        (F.col("home") == F.col("offense")).alias("is_home"),
-        "yardsGained",
-        "ppa",
-        "scoring",
-        "down",
-        "distance",
+    third, conversion = third_down_flags()
+    return offense_perspective(scrimmage_plays(plays)).select(
+        "*",
         success_flag().alias("is_success"),
-        (down == 3).alias("is_third_down"),
-        ((down == 3) & (gain >= F.col("distance"))).alias("is_third_down_conversion"),
-        (gain >= F.lit(big_play_yards)).alias("is_big_play"),
+        third.alias("is_third_down"),
+        conversion.alias("is_third_down_conversion"),
+        big_play_flag(big_play_yards).alias("is_big_play"),
     ).select(*TAGGED_COLUMNS)

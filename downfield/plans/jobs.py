@@ -84,10 +84,10 @@ def refresh_summary(spark: SparkSession, result: RefreshResult) -> DataFrame:
     league averages (without the big-play column) over the written stats."""
     stats = read_game_stats(spark, result.stats_path)
     averages = reports.league_averages(stats, with_big_plays=False)
-    counts = stats.agg(F.count(F.lit(1)).alias("team_game_rows"))
-    return counts.crossJoin(averages).select(
+    rows_read = stats.agg(F.count(F.lit(1))).scalar()
+    return averages.select(
         F.lit(result.plays_written).cast("long").alias("plays_written"),
-        "team_game_rows",
+        rows_read.alias("team_game_rows"),
         "avg_ypp",
         "avg_success_rate",
         "avg_3rd_pct",
