@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.functions.keys import parse_slice_path, slice_path, team_key
+from downfield.functions.timeparse import parse_wallclock
 from downfield.operators.plays import has_keys
 
 # The request space: regular-season weeks 1-15 of seasons 2021-2025.
@@ -148,3 +149,19 @@ def reconcile_fetch_with_landed(
         "year", "week", "team", "last_status", "last_n_plays", "stored",
         feed_rows.alias("feed_rows"), distinct_plays.alias("distinct_plays"), mismatch.alias("mismatch"),
     )
+
+
+def late_landed_slices(feed: DataFrame, min_days: float = 30.0) -> DataFrame:
+    """Landed slices whose file arrived at least ``min_days`` after the slice's last play (by
+    parsed wallclock): year, week, team_key, landed_at, last_play_at, lag_days and rows. Slices
+    without any readable wallclock cannot be judged and are left out."""
+    per_slice = feed.groupBy("year", "week", "team_key", "landed_at").agg(
+        F.max(parse_wallclock("wallclock")).alias("last_play_at"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    lag = (F.unix_micros("landed_at") - F.unix_micros("last_play_at")) / F.lit(86_400_000_000.0)
+    return (
+        per_slice.withColumn("lag_days", F.round(lag, 3))
+        .filter(F.col("lag_days") >= F.lit(min_days))
+        .select("year", "week", "team_key", "landed_at", "last_play_at", "lag_days", "rows")
+    )

@@ -277,6 +277,20 @@ SELECT o.year, o.week, o.team, o.last_status, o.last_n_plays, o.stored,
 FROM outcomes o LEFT JOIN landed l ON o.year = l.year AND o.week = l.week AND o.team_key = l.team_key"""
 
 
+LATE_LANDED_SLICES_SQL = f"""
+WITH per_slice AS (
+  SELECT year, week, team_key, landed_at,
+    max(CASE WHEN regexp_full_match(wallclock, '{ISO_DATETIME}') THEN
+      TRY_CAST(CASE WHEN regexp_matches(wallclock, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN wallclock ELSE wallclock || 'Z' END
+      AS TIMESTAMPTZ) END) AS last_play_at,
+    CAST(count(*) AS BIGINT) AS rows
+  FROM play_feed GROUP BY year, week, team_key, landed_at
+)
+SELECT year, week, team_key, landed_at, last_play_at,
+  round((epoch_us(landed_at) - epoch_us(last_play_at)) / 86400000000.0, 3) AS lag_days, rows
+FROM per_slice WHERE round((epoch_us(landed_at) - epoch_us(last_play_at)) / 86400000000.0, 3) >= 30"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL for every query stated here."""
     return {
@@ -306,4 +320,5 @@ def oracle_statements() -> dict[str, str]:
         "list_landed_slices": LIST_LANDED_SLICES_SQL,
         "ingest_outcomes": INGEST_OUTCOMES_SQL,
         "reconcile_fetch_with_landed": RECONCILE_FETCH_WITH_LANDED_SQL,
+        "late_landed_slices": LATE_LANDED_SLICES_SQL,
     }

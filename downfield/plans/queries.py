@@ -248,6 +248,10 @@ def reconcile_fetch_with_landed(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def late_landed_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.late_landed_slices(_feed(spark, tables_dir))
+
+
 # --- captured payloads ------------------------------------------------------------------------
 
 

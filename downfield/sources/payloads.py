@@ -203,7 +203,9 @@ def land_payload_slices(
         "year", "week", "team_key", F.explode("elements").alias("el")
     ).select("year", "week", "team_key", F.to_json("el").alias("value"))
     (
-        lines.repartition("year", "week", "team_key")
+        # Rebalance on the slice keys: a slice's lines go to few files, and adaptive execution
+        # splits an unusually large slice over several tasks.
+        lines.hint("rebalance", "year", "week", "team_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "week", "team_key")
