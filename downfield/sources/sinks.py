@@ -1,7 +1,9 @@
 """Writing the plays, quarantine and stats tables.
 
-Row counts come from an ``Observation`` attached just before the write, so a table is read once
-per write rather than once to count and again to write.
+Row counts come from an ``Observation`` attached directly under the write, after any shuffle, so
+it runs in the write's own result tasks: a table is read once per write rather than once to
+count and again to write, and a stage re-run after a lost executor cannot count rows twice
+(result-task metric updates are applied once per partition).
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ def write_plays(plays: DataFrame, path: str, replace_partitions_only: bool = Fal
     ``plays`` (dynamic overwrite) and keeps every other partition; otherwise the table is
     replaced.
     """
-    df, obs = _observed_count(plays.select(*PLAYS_COLUMNS), "plays_written")
+    balanced = plays.select(*PLAYS_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    df, obs = _observed_count(balanced, "plays_written")
     writer = (
-        df.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("compression", "snappy")
         .partitionBy(*PARTITION_COLUMNS)
     )
