@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.functions.rounding import mean_of_rounded
+from downfield.functions.rounding import mean_of_rounded, round_ratio, scaled_sum
 
 # Stored scale of each rounded per-game value.
 STORED_SCALE = {
@@ -159,24 +159,40 @@ def team_season_report_card(stats: DataFrame) -> DataFrame:
 
 
 def _team_dimension(teams: DataFrame, *cols: str) -> DataFrame:
-    """The team list reduced to the given columns, one row per team name. The team list has one
-    row per team; it is small and grows only with the number of teams, so Spark may broadcast it
-    when its measured size is under the broadcast threshold."""
-    return teams.select("team", *cols).dropDuplicates(["team"])
+    """The team list reduced to the given columns. The list holds one row per team name, so a
+    join on ``team`` never multiplies rows; it is small and grows only with the number of teams,
+    so Spark broadcasts it when its measured size is under the broadcast threshold."""
+    return teams.select("team", *cols)
 
 
 def conference_offense_summary(stats: DataFrame, teams: DataFrame) -> DataFrame:
     """Mean rates per season and the offense's conference from the team list. A team missing from
-    the list, a null team or a null conference falls in the null-conference group."""
+    the list, a null team or a null conference falls in the null-conference group.
+
+    Two hash aggregations instead of a distinct count: per (season, conference, team) the scaled
+    sums and counts of each rate, then their totals per (season, conference) and the number of
+    non-null teams."""
     conf = _team_dimension(teams, "conference")
     joined = stats.join(conf, on="team", how="left")
-    return joined.groupBy("season", "conference").agg(
-        F.count_distinct("team").alias("teams"),
-        F.count(F.lit(1)).alias("games"),
-        _mean("yards_per_play", 2).alias("avg_ypp"),
-        _mean("success_rate", 3).alias("avg_success_rate"),
-        _mean("third_down_pct", 3).alias("avg_3rd_pct"),
-        _mean("avg_ppa", 4).alias("avg_ppa"),
+    rates = [("yards_per_play", 2, "avg_ypp"), ("success_rate", 3, "avg_success_rate"),
+             ("third_down_pct", 3, "avg_3rd_pct"), ("avg_ppa", 4, "avg_ppa")]
+    per_team = joined.groupBy("season", "conference", "team").agg(
+        F.count(F.lit(1)).alias("_games"),
+        *[scaled_sum(c, STORED_SCALE[c]).alias(f"_sum_{c}") for c, _, _ in rates],
+        *[F.count(c).alias(f"_n_{c}") for c, _, _ in rates],
+    )
+    totals = per_team.groupBy("season", "conference").agg(
+        F.count("team").alias("teams"),
+        F.sum("_games").cast("long").alias("games"),
+        *[F.sum(f"_sum_{c}").alias(f"_sum_{c}") for c, _, _ in rates],
+        *[F.sum(f"_n_{c}").alias(f"_n_{c}") for c, _, _ in rates],
+    )
+    return totals.select(
+        "season", "conference", "teams", "games",
+        *[
+            round_ratio(F.col(f"_sum_{c}"), F.col(f"_n_{c}") * F.lit(10 ** STORED_SCALE[c]), out).alias(name)
+            for c, out, name in rates
+        ],
     )
 
 
