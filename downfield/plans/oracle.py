@@ -8,6 +8,8 @@ Spark side, and means of stored rounded values are taken over their scaled integ
 
 from __future__ import annotations
 
+from downfield.schema import PLAYS_COLUMNS
+
 
 def _round_ratio(n: str, d: str, s: int) -> str:
     p = 10**s
@@ -32,6 +34,11 @@ def _exact_mean(col: str, out: int) -> str:
 
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
+# wallclock text to an instant: ISO shape required, no zone means UTC.
+_PARSED_WALLCLOCK = f"""CASE WHEN regexp_full_match(wallclock, '{ISO_DATETIME}') THEN
+  TRY_CAST(CASE WHEN regexp_matches(wallclock, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN wallclock ELSE wallclock || 'Z' END
+  AS TIMESTAMPTZ) END"""
+
 # Clean plays: keyed rows only, the latest-landed copy (then greatest slice key) per play.
 CLEAN_PLAYS_CTE = """
 ranked_copies AS (
@@ -280,9 +287,7 @@ FROM outcomes o LEFT JOIN landed l ON o.year = l.year AND o.week = l.week AND o.
 LATE_LANDED_SLICES_SQL = f"""
 WITH per_slice AS (
   SELECT year, week, team_key, landed_at,
-    max(CASE WHEN regexp_full_match(wallclock, '{ISO_DATETIME}') THEN
-      TRY_CAST(CASE WHEN regexp_matches(wallclock, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN wallclock ELSE wallclock || 'Z' END
-      AS TIMESTAMPTZ) END) AS last_play_at,
+    max({_PARSED_WALLCLOCK}) AS last_play_at,
     CAST(count(*) AS BIGINT) AS rows
   FROM play_feed GROUP BY year, week, team_key, landed_at
 )
@@ -291,6 +296,24 @@ SELECT year, week, team_key, landed_at, last_play_at,
 FROM per_slice WHERE round((epoch_us(landed_at) - epoch_us(last_play_at)) / 86400000000.0, 3) >= 30"""
 
 
+def _null_rates_sql() -> str:
+    parts = []
+    for i, c in enumerate(PLAYS_COLUMNS):
+        value = "parsed_wallclock" if c == "wallclock" else f'"{c}"'
+        parts.append(
+            f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS \"column\", CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({value}) AS BIGINT) AS nulls, "
+            f"CASE WHEN count(*) > 0 THEN (count(*) - count({value})) / count(*) END AS null_fraction FROM typed"
+        )
+    return (
+        "WITH " + CLEAN_PLAYS_CTE + f", typed AS (SELECT *, {_PARSED_WALLCLOCK} AS parsed_wallclock FROM clean_plays)\n"
+        + "\nUNION ALL\n".join(parts)
+    )
+
+
+NULL_RATES_SQL = _null_rates_sql()
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL for every query stated here."""
     return {
@@ -321,4 +344,5 @@ def oracle_statements() -> dict[str, str]:
         "ingest_outcomes": INGEST_OUTCOMES_SQL,
         "reconcile_fetch_with_landed": RECONCILE_FETCH_WITH_LANDED_SQL,
         "late_landed_slices": LATE_LANDED_SLICES_SQL,
+        "null_rates": NULL_RATES_SQL,
     }
