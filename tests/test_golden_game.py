@@ -5,7 +5,6 @@ Game 1, season 2024, week 1: team A is home, B away. All plays are made up for t
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from downfield.operators.plays import clean_plays, tag_plays
 from downfield.operators.reports import third_down_by_team
