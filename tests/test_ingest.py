@@ -112,3 +112,22 @@ def test_landing_is_resumable(spark, tmp_path):
     raw = read_raw_store(spark, root).collect()
     assert sorted(r["id"] for r in raw) == ["a", "b"]
     assert {r["team_key"] for r in raw} == {"Team_One"}
+
+
+def test_landing_laws_on_landed_tables(spark, sf001, tmp_path):
+    root = str(tmp_path / "raw")
+    first = queries.ingest_payload_slices(spark, sf001, raw_root=root).collect()
+    assert first, "some captured slices are not stored yet"
+    again = queries.ingest_payload_slices(spark, sf001, raw_root=root).collect()
+    assert again == []
+    landed = {(r["year"], r["week"], r["team_key"]) for r in list_raw_store(spark, root).collect()}
+    assert landed == {(r["year"], r["week"], r["team_key"]) for r in first}
+
+
+def test_landing_does_not_depend_on_row_order(spark, sf001, tmp_path):
+    payloads = read_table(spark, sf001, "play_payloads")
+    stored = ingest.stored_paths(read_table(spark, sf001, "raw_objects"))
+    a = land_payload_slices(spark, payloads, stored, str(tmp_path / "a"), str(tmp_path / "sa")).collect()
+    shuffled = payloads.orderBy(F.rand(3)).repartition(5)
+    b = land_payload_slices(spark, shuffled, stored, str(tmp_path / "b"), str(tmp_path / "sb")).collect()
+    assert sorted(a) == sorted(b)
