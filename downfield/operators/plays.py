@@ -50,9 +50,9 @@ def dedupe_plays(plays: DataFrame) -> DataFrame:
 
 
 def normalize_plays(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Raw columns to the plays contract: ``wallclock`` parsed to an instant (null when
+    """Raw columns to the plays schema: ``wallclock`` parsed to an instant (null when
     unreadable), the slice ``year`` renamed ``season``; slice-only columns dropped except those
-    named in ``keep``, which follow the contract columns."""
+    named in ``keep``, which follow the schema columns."""
     cols = [
         parse_wallclock("wallclock").alias("wallclock") if c == "wallclock" else F.col(c)
         for c in SOURCE_COLUMNS

@@ -1,4 +1,4 @@
-"""Table contracts: the raw play fields, the clean plays table and the team-game stats table.
+"""Table schemas: the raw play fields, the clean plays table and the team-game stats table.
 
 A play as delivered by the play-by-play source has 27 fields. The raw store adds the slice
 coordinates (``year``, ``week``, ``team_key``) and the landing time; the clean plays table
@@ -125,8 +125,8 @@ TAGGED_COLUMNS: list[str] = [
 ]
 
 
-def contract_type_names() -> list[tuple[str, str]]:
-    """(column, Spark SQL type name) of the raw feed contract: 27 source fields, then year and week."""
+def expected_feed_types() -> list[tuple[str, str]]:
+    """(column, Spark SQL type name) the raw feed must have: 27 source fields, then year and week."""
     out = [(n, t.simpleString()) for n, t in SOURCE_FIELDS]
     return out + [("year", "int"), ("week", "int")]
 

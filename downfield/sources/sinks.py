@@ -62,7 +62,7 @@ def write_game_stats(stats: DataFrame, path: str) -> int:
 
 
 def read_plays(spark, path: str) -> DataFrame:
-    """The plays table with its partition columns recovered, in contract column order."""
+    """The plays table with its partition columns recovered, in schema column order."""
     return spark.read.parquet(path).select(*PLAYS_COLUMNS)
 
 

@@ -1 +1 @@
-"""Helpers for checking query results: run reference SQL in DuckDB and compare row multisets."""
+"""Helpers for checking query results: run DuckDB SQL and compare row multisets."""

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each query that has DuckDB SQL returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ STATEMENTS = oracle_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_duckdb_sql(spark, sf001, name):
     df = getattr(queries, name)(spark, sf001)
     problem = diff(df, STATEMENTS[name], sf001)
     assert problem is None, problem
