@@ -100,8 +100,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plays = _plays(spark, tables_dir)
-    return quality.coverage_summary(plays, team_game_stats(plays), read_table(spark, tables_dir, "teams"))
+    return quality.coverage_summary(_plays(spark, tables_dir), read_table(spark, tables_dir, "teams"))
 
 
 def compression_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
