@@ -61,6 +61,14 @@ def build_team_game_stats(spark: SparkSession, plays_path: str, stats_path: str)
     return write_game_stats(order_game_stats(stats), stats_path)
 
 
+class StageError(RuntimeError):
+    """A stage of a multi-stage job failed; later stages did not run."""
+
+    def __init__(self, stage: str, cause: BaseException):
+        super().__init__(f"stage '{stage}' failed: {cause}")
+        self.stage = stage
+
+
 @dataclass(frozen=True)
 class RefreshResult:
     plays_written: int
@@ -72,10 +80,17 @@ class RefreshResult:
 
 def refresh_stats(spark: SparkSession, feed: DataFrame, work_dir: str) -> RefreshResult:
     """The whole batch job: convert raw plays, then build and write the stats table from the
-    plays table as written."""
-    converted = convert_raw_plays(feed, f"{work_dir}/plays", f"{work_dir}/quarantine")
+    plays table as written. A failing stage raises ``StageError`` naming it, and no later stage
+    runs, so stale plays are never aggregated."""
+    try:
+        converted = convert_raw_plays(feed, f"{work_dir}/plays", f"{work_dir}/quarantine")
+    except Exception as err:
+        raise StageError("convert", err) from err
     stats_path = f"{work_dir}/stats"
-    rows = build_team_game_stats(spark, converted.plays_path, stats_path)
+    try:
+        rows = build_team_game_stats(spark, converted.plays_path, stats_path)
+    except Exception as err:
+        raise StageError("aggregate", err) from err
     return RefreshResult(converted.rows_written, converted.quarantined, rows, converted.plays_path, stats_path)
 
 

@@ -3,11 +3,14 @@ table, the end-to-end refresh, and plan properties of reads from the written tab
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from downfield.operators.plays import clean_plays
 from downfield.operators.stats import team_game_stats
 from downfield.plans import jobs
+from downfield.plans.jobs import StageError
+from downfield.schema import SOURCE_FIELDS
 from downfield.sources.sinks import read_game_stats, read_plays
 from downfield.sources.tables import read_table
 
@@ -54,3 +57,19 @@ def test_refresh_and_stats_table(spark, sf001, tmp_path):
     assert set(reports) == set(jobs.REPORT_NAMES)
     assert "TakeOrderedAndProject" in _plan(reports["top_games"])
     assert {r["season"] for r in reports["season_trends"].collect()} == {2022}
+
+
+def test_failing_stage_stops_the_refresh(spark, tmp_path):
+    # A made-up feed whose week cannot be cast makes the conversion fail under ANSI mode.
+    bad = spark.range(3).select(
+        F.col("id").alias("gameId"), F.col("id").cast("string").alias("id"),
+        F.lit(2024).alias("year"), F.lit("not a week").alias("week"),
+        F.lit("A").alias("team_key"), F.current_timestamp().alias("landed_at"),
+    )
+    for name, dtype in SOURCE_FIELDS:
+        if name not in bad.columns:
+            bad = bad.withColumn(name, F.lit(None).cast(dtype))
+    with pytest.raises(StageError) as info:
+        jobs.refresh_stats(spark, bad, str(tmp_path))
+    assert info.value.stage == "convert"
+    assert not (tmp_path / "stats").exists()
