@@ -33,21 +33,28 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, num_scale: int
     return F.when(n < 0, -magnitude).otherwise(magnitude)
 
 
+def scaled_units(col: Column | str, scale: int) -> Column:
+    """A value stored rounded to ``scale`` decimals as an exact count of 10^-scale units; null
+    for null, NaN or infinite values (which have no decimal form)."""
+    return F.round(_col(col) * F.lit(10**scale)).try_cast("decimal(28,0)")
+
+
 def scaled_sum(col: Column | str, scale: int) -> Column:
     """Sum of values stored rounded to ``scale`` decimals, as an exact count of 10^-scale units
     (decimal(38, 0)); nulls are skipped and an all-null input gives null."""
-    return F.sum(F.round(_col(col) * F.lit(10**scale)).cast("decimal(28,0)"))
+    return F.sum(scaled_units(col, scale))
 
 
 def mean_of_rounded(col: Column | str, stored_scale: int, out_scale: int) -> Column:
     """Unweighted mean of values stored rounded to ``stored_scale`` decimals, taken as exact
     decimals, skipping nulls, rounded half away from zero to ``out_scale``; null with no values."""
-    c = _col(col)
-    return round_ratio(scaled_sum(c, stored_scale), F.count(c) * F.lit(10**stored_scale), out_scale)
+    units = scaled_units(col, stored_scale)
+    return round_ratio(F.sum(units), F.count(units) * F.lit(10**stored_scale), out_scale)
 
 
 def exact_mean(col: Column | str, out_scale: int) -> Column:
     """Mean of a double column taken as the decimal each value prints as (up to 9 fractional
-    digits), skipping nulls, rounded half away from zero to ``out_scale``; null with no values."""
-    c = _col(col)
-    return round_ratio(F.sum(c.cast("decimal(18,9)")), F.count(c), out_scale, num_scale=9)
+    digits), skipping nulls, rounded half away from zero to ``out_scale``; null with no values.
+    NaN and infinite values have no decimal form and are skipped like nulls."""
+    value = _col(col).try_cast("decimal(28,9)")
+    return round_ratio(F.sum(value), F.count(value), out_scale, num_scale=9)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.functions.rounding import mean_of_rounded, round_ratio, scaled_sum
+from downfield.functions.rounding import mean_of_rounded, round_ratio, scaled_sum, scaled_units
 
 # Stored scale of each rounded per-game value.
 STORED_SCALE = {
@@ -179,7 +179,7 @@ def conference_offense_summary(stats: DataFrame, teams: DataFrame) -> DataFrame:
     per_team = joined.groupBy("season", "conference", "team").agg(
         F.count(F.lit(1)).alias("_games"),
         *[scaled_sum(c, STORED_SCALE[c]).alias(f"_sum_{c}") for c, _, _ in rates],
-        *[F.count(c).alias(f"_n_{c}") for c, _, _ in rates],
+        *[F.count(scaled_units(c, STORED_SCALE[c])).alias(f"_n_{c}") for c, _, _ in rates],
     )
     totals = per_team.groupBy("season", "conference").agg(
         F.count("team").alias("teams"),
