@@ -157,8 +157,8 @@ def list_raw_store(spark: SparkSession, raw_root: str) -> DataFrame:
     # Spark escapes a few characters of partition values as %XX; '+' is never escaped.
     key = F.url_decode(F.replace(F.regexp_extract(p, LANDED_FILE_PATTERN, 3), F.lit("+"), F.lit("%2B")))
     parsed = files.filter(p.rlike(LANDED_FILE_PATTERN)).select(
-        F.regexp_extract(p, LANDED_FILE_PATTERN, 1).cast("int").alias("year"),
-        F.regexp_extract(p, LANDED_FILE_PATTERN, 2).cast("int").alias("week"),
+        F.regexp_extract(p, LANDED_FILE_PATTERN, 1).try_cast("int").alias("year"),
+        F.regexp_extract(p, LANDED_FILE_PATTERN, 2).try_cast("int").alias("week"),
         key.alias("team_key"),
         F.col("length"),
     )
