@@ -162,6 +162,7 @@ def list_raw_store(spark: SparkSession, raw_root: str) -> DataFrame:
         key.alias("team_key"),
         F.col("length"),
     )
+    parsed = parsed.filter(F.col("year").isNotNull() & F.col("week").isNotNull())
     return parsed.groupBy("year", "week", "team_key").agg(F.sum("length").cast("long").alias("bytes")).withColumn(
         "path", slice_path("year", "week", "team_key")
     )
