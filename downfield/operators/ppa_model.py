@@ -1,7 +1,7 @@
 """A predicted-points-added model from the game situation, trained and scored with Spark MLlib.
 
-Features are the down and the play type (one-hot), the distance, the yards to goal and the
-period. The model is a linear regression fitted with MLlib's distributed normal-equation solver,
+Features are the play type (one-hot), the down (indicators), the distance, the yards to goal and
+the period. The model is a linear regression fitted with MLlib's distributed normal-equation solver,
 one pass over the training plays whatever their number; scoring is a per-row projection. Plays
 are split by game so that a game's plays never sit on both sides of the split.
 """
@@ -35,24 +35,27 @@ def is_held_out(modulus: int = 5) -> Column:
     return (F.col("gameId") % modulus) == 0
 
 
+# Down indicators; down 1 is the base level (model plays have down 1-4).
+DOWN_LEVELS = (2, 3, 4)
+
+
 def ppa_pipeline(reg_param: float = 1e-6) -> Pipeline:
-    """Indexing and one-hot encoding of play type and down, assembly, linear regression."""
+    """Indexing and one-hot encoding of play type (its levels come from the training plays),
+    assembly with the down indicators and the numeric features, linear regression."""
     play_type = StringIndexer(inputCol="playType", outputCol="_play_type_idx", handleInvalid="keep")
-    down_idx = StringIndexer(inputCol="_down_text", outputCol="_down_idx", handleInvalid="keep")
-    onehot = OneHotEncoder(
-        inputCols=["_play_type_idx", "_down_idx"], outputCols=["_play_type_vec", "_down_vec"], handleInvalid="keep"
-    )
+    onehot = OneHotEncoder(inputCols=["_play_type_idx"], outputCols=["_play_type_vec"], handleInvalid="keep")
+    downs = [f"_down_{d}" for d in DOWN_LEVELS]
     assemble = VectorAssembler(
-        inputCols=["_play_type_vec", "_down_vec", "distance", "yardsToGoal", "period"], outputCol="_features"
+        inputCols=["_play_type_vec", *downs, "distance", "yardsToGoal", "period"], outputCol="_features"
     )
     reg = LinearRegression(
         featuresCol="_features", labelCol="ppa", predictionCol="predicted", solver="normal", regParam=reg_param
     )
-    return Pipeline(stages=[play_type, down_idx, onehot, assemble, reg])
+    return Pipeline(stages=[play_type, onehot, assemble, reg])
 
 
 def _prepared(df: DataFrame) -> DataFrame:
-    return df.withColumn("_down_text", F.col("down").cast("string"))
+    return df.withColumns({f"_down_{d}": (F.col("down") == d).cast("double") for d in DOWN_LEVELS})
 
 
 def fit_ppa_model(train: DataFrame) -> PipelineModel:
