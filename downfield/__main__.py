@@ -1,7 +1,8 @@
-"""Command line for spark-submit: run a batch job over a folder of landed tables.
+"""Command line for the batch jobs over a folder of landed tables.
 
-    spark-submit --py-files downfield.zip -m downfield refresh --tables /data/landed --out /data/run-1
-    spark-submit ... -m downfield reports --stats /data/run-1/stats --season 2024 --out /data/reports
+    spark-submit --py-files downfield.zip downfield/__main__.py refresh --tables /data/landed --out /data/run-1
+    spark-submit --py-files downfield.zip downfield/__main__.py reports --stats /data/run-1/stats --out /data/reports
+    python -m downfield convert --tables /data/landed --out /data/run-1      (local session)
 """
 
 from __future__ import annotations
