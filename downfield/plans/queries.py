@@ -29,7 +29,9 @@ def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_plays(_feed(spark, tables_dir))
 
 
-def _stats(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def _stats(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
     return filter_game_stats(team_game_stats(_plays(spark, tables_dir)), team=team, season=season)
 
 
@@ -62,44 +64,54 @@ def reconvert_season(spark: SparkSession, tables_dir: str, season: int = 2023) -
 
 
 def duplicate_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play keys landed more than once in the raw feed, with copies and slices."""
     return quality.duplicate_plays(_feed(spark, tables_dir))
 
 
 def conflicting_play_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play keys whose landed copies disagree, with versions and differing fields."""
     return quality.conflicting_play_copies(_feed(spark, tables_dir))
 
 
 def partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean plays per season and week."""
     return quality.partition_counts(_plays(spark, tables_dir))
 
 
 def sample_plays(
     spark: SparkSession, tables_dir: str, season: int | None = None, week: int | None = None
 ) -> DataFrame:
+    """The first five clean plays in key order, optionally for one season and week, with the total."""
     return quality.sample_plays(filter_plays(_plays(spark, tables_dir), season, week))
 
 
 def wallclock_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and week: clean plays whose wallclock is missing, unreadable or offset."""
     return quality.wallclock_parse_failures(_feed(spark, tables_dir))
 
 
 def null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count and fraction of every clean-plays column."""
     return quality.null_rates(_plays(spark, tables_dir))
 
 
 def schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed checked column by column against the expected schema."""
     return quality.schema_conformance(_feed(spark, tables_dir))
 
 
 def scrimmage_type_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per play type: plays, scrimmage plays, down-0 plays and plays without ppa."""
     return quality.scrimmage_type_audit(_plays(spark, tables_dir))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows at each step from the raw feed to team-game rows."""
     return quality.stage_row_counts(_feed(spark, tables_dir), _plays(spark, tables_dir))
 
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean plays, team-game rows, seasons, listed teams and listed teams seen."""
     return quality.coverage_summary(_plays(spark, tables_dir), read_table(spark, tables_dir, "teams"))
 
 
@@ -125,6 +137,7 @@ def validation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_scrimmage_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean scrimmage plays from the offense's view with their flags."""
     return tag_plays(_plays(spark, tables_dir)).select(*TAGGED_COLUMNS)
 
 
@@ -143,54 +156,87 @@ def team_game_stats_raw_copies(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def league_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League-wide means of the rounded per-game rates."""
     return reports.league_averages(_stats(spark, tables_dir))
 
 
-def team_season_offense(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def team_season_offense(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Mean offensive rates per team and season."""
     return reports.team_season_offense(_stats(spark, tables_dir, team, season))
 
 
-def season_trends(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def season_trends(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """League-wide mean rates per season, with total plays."""
     return reports.season_trends(_stats(spark, tables_dir, team, season))
 
 
-def top_games(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def top_games(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """The ten team-games with the highest yards per play."""
     return reports.top_games(_stats(spark, tables_dir, team, season))
 
 
-def third_down_by_team(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def third_down_by_team(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Mean per-game third-down rate per team, over games with an attempt."""
     return reports.third_down_by_team(_stats(spark, tables_dir, team, season))
 
 
-def home_away_split(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def home_away_split(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Mean rates at home, away and with unknown home status."""
     return reports.home_away_split(_stats(spark, tables_dir, team, season))
 
 
-def big_play_leaders(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def big_play_leaders(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """The twenty team-seasons with the highest mean big-play share."""
     return reports.big_play_leaders(_stats(spark, tables_dir, team, season))
 
 
-def team_season_report_card(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def team_season_report_card(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Means and season totals per team and season."""
     return reports.team_season_report_card(_stats(spark, tables_dir, team, season))
 
 
-def conference_offense_summary(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def conference_offense_summary(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Mean rates per season and offense conference."""
     return reports.conference_offense_summary(
         _stats(spark, tables_dir, team, season), read_table(spark, tables_dir, "teams")
     )
 
 
-def listed_team_season_trends(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def listed_team_season_trends(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Season trends over the listed teams' own rows."""
     return reports.listed_team_season_trends(
         _stats(spark, tables_dir, team, season), read_table(spark, tables_dir, "teams")
     )
 
 
-def sample_game_stats(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def sample_game_stats(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
+    """The first ten team-game rows in table order, with the total."""
     return quality.sample_game_stats(_stats(spark, tables_dir, team, season))
 
 
-def run_reports(spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None) -> DataFrame:
+def run_reports(
+    spark: SparkSession, tables_dir: str, team: str | None = None, season: int | None = None
+) -> DataFrame:
     """Build and write the stats table, then run the six standard reports over it with the
     optional filters; returned as one table of (report, position, row as JSON)."""
     work = new_work_dir(spark, "reports")
@@ -221,24 +267,29 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every slice to request: listed team x season x week, with key and path."""
     return _grid(spark, tables_dir)
 
 
 def list_landed_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slice files in the store listing, with sizes."""
     return ingest.landed_slices(read_table(spark, tables_dir, "raw_objects"))
 
 
 def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid slices not stored yet."""
     return ingest.pending_requests(_grid(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid slices counted by ingest outcome."""
     return ingest.ingest_outcomes(
         _grid(spark, tables_dir), _stored(spark, tables_dir), read_table(spark, tables_dir, "fetch_attempts")
     )
 
 
 def reconcile_fetch_with_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grid slice: last fetch, stored file and landed plays compared."""
     return ingest.reconcile_fetch_with_landed(
         _grid(spark, tables_dir),
         _stored(spark, tables_dir),
@@ -248,6 +299,7 @@ def reconcile_fetch_with_landed(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def late_landed_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slices whose file landed 30 days or more after their last play."""
     return ingest.late_landed_slices(_feed(spark, tables_dir))
 
 
@@ -259,6 +311,7 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured bodies decoded into typed play rows."""
     return payload_io.decode_payloads(_payloads(spark, tables_dir))
 
 
@@ -271,10 +324,12 @@ def split_corrupt_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_raw_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First three plays and play count of every captured body."""
     return payload_io.preview_raw_slices(_payloads(spark, tables_dir))
 
 
 def scan_raw_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured bodies read with an inferred schema: schema, count and key fields."""
     return payload_io.scan_raw_inferred(_payloads(spark, tables_dir))
 
 
@@ -293,16 +348,20 @@ def ingest_payload_slices(spark: SparkSession, tables_dir: str, raw_root: str |
 
 
 def approx_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season: raw rows and estimated distinct games and plays."""
     return approx.approx_distinct_games(_feed(spark, tables_dir))
 
 
 def approx_yards_gained_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile gains per offense and season."""
     return approx.approx_yards_gained_quantiles(_plays(spark, tables_dir))
 
 
 def opponent_adjusted_ypp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-norm offensive and defensive yards-per-play ratings per season."""
     return ratings.opponent_adjusted_ypp(_stats(spark, tables_dir))
 
 
 def expected_points_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out plays with the ppa predicted by a model trained on the others."""
     return ppa_model.expected_points_model(_plays(spark, tables_dir))
