@@ -1,0 +1 @@
+"""Column expressions: exact rounding, wallclock parsing, slice keys and paths, payload decoding."""
