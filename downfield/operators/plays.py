@@ -28,15 +28,21 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~has_keys())
 
 
-def latest_copies(raw: DataFrame) -> DataFrame:
+def content_hash() -> Column:
+    """A null-aware 64-bit hash of the 27 source fields: the last tie-break between copies."""
+    return row_hash(SOURCE_FIELDS).getField("h64")
+
+
+def latest_copies(raw: DataFrame, content: Column | None = None) -> DataFrame:
     """One row per ``(gameId, id)``: the copy with the latest ``landed_at``, then the greatest
     ``team_key``. Exact repeats collapse; a content hash settles any remaining tie so the pick
-    never depends on row order.
+    never depends on row order. ``content`` may name a precomputed hash column, for callers that
+    project rows down before the shuffle.
 
     The ``row_number() = 1`` filter lets Spark put a per-partition group limit before the shuffle,
     so each key's copies are cut to one on the map side.
     """
-    content = row_hash(SOURCE_FIELDS).getField("h64")
+    content = content if content is not None else content_hash()
     order = [F.col("landed_at").desc_nulls_last(), F.col("team_key").desc_nulls_last(), content.desc()]
     w = Window.partitionBy(*KEY_COLUMNS).orderBy(*order)
     return raw.filter(has_keys()).withColumn("_copy_rank", F.row_number().over(w)).filter(

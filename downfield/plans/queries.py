@@ -92,7 +92,7 @@ def wallclock_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null count and fraction of every clean-plays column."""
-    return quality.null_rates(_plays(spark, tables_dir))
+    return quality.clean_null_rates(_feed(spark, tables_dir))
 
 
 def schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
