@@ -68,3 +68,10 @@ def test_inferred_single_file(spark, root):
     schema, df = scan_raw_file_inferred(spark, str(Path(root) / "year=2024/week=1/Texas_A&M_plays.json"))
     assert dict((f.name, f.dataType.simpleString()) for f in schema.fields)["gameId"] == "bigint"
     assert df.count() == 2 and "id" in df.columns
+
+
+def test_season_filter_prunes_folders(spark, root):
+    plan = scan_raw_plays(spark, root, season=2023)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    bodies = read_raw_bodies(spark, root, season=2023)
+    assert bodies.count() == 2
