@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from downfield.operators.plays import latest_copies
-from downfield.operators.quality import conflicting_play_copies
+from downfield.operators.quality import clean_null_rates, conflicting_play_copies
 from downfield.operators.stats import team_game_stats
 from downfield.plans import jobs, queries
 from downfield.sources.sinks import read_plays
@@ -63,3 +63,30 @@ def test_no_cartesian_or_nested_loop_join(spark, sf0001, name):
     plan = _plan(getattr(queries, name)(spark, sf0001))
     for op in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SortAggregate"]:
         assert op not in plan, (name, op)
+
+
+def _exchange_outputs(df) -> list[list[str]]:
+    """Output column names of every shuffle in the physical plan (before adaptive re-planning)."""
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    found, stack = [], [plan]
+    while stack:
+        node = stack.pop()
+        if "Exchange" in node.nodeName():
+            out = node.output()
+            found.append([out.apply(i).name() for i in range(out.size())])
+        kids = node.children()
+        stack.extend(kids.apply(i) for i in range(kids.size()))
+    return found
+
+
+def test_null_rates_shuffle_flags_not_plays(spark, sf0001):
+    shuffles = _exchange_outputs(clean_null_rates(read_table(spark, sf0001, "play_feed")))
+    dedupe = [cols for cols in shuffles if "gameId" in cols]
+    assert dedupe == [["gameId", "id", "landed_at", "team_key", "_content", "_null_mask"]]
+
+
+def test_conflict_versions_shuffle_only_keys_and_hashes(spark, sf0001):
+    shuffles = _exchange_outputs(conflicting_play_copies(read_table(spark, sf0001, "play_feed")))
+    assert ["gameId", "id", "_version"] in shuffles
