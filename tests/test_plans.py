@@ -90,3 +90,9 @@ def test_null_rates_shuffle_flags_not_plays(spark, sf0001):
 def test_conflict_versions_shuffle_only_keys_and_hashes(spark, sf0001):
     shuffles = _exchange_outputs(conflicting_play_copies(read_table(spark, sf0001, "play_feed")))
     assert ["gameId", "id", "_version"] in shuffles
+
+
+def test_report_dedupe_shuffles_only_needed_columns(spark, sf0001):
+    shuffles = _exchange_outputs(queries.team_season_offense(spark, sf0001))
+    dedupe = [cols for cols in shuffles if "id" in cols and "gameId" in cols]
+    assert dedupe and all("playText" not in cols and "driveId" not in cols for cols in dedupe)
