@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.llm import exact_dedup, mixing, piece_codec, quality_classifier, sharding, token_counts
+from downfield.llm import (
+    exact_dedup,
+    mixing,
+    piece_codec,
+    quality_classifier,
+    sharding,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from downfield.sources.tables import new_work_dir, read_table
 
 
@@ -71,3 +80,18 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_classifier.classify_quality(
         _documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), threshold=0.5
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of being toxic of every document, learnt from the labelled ones."""
+    return toxicity.classify_toxicity(
+        _documents(spark, tables_dir), read_table(spark, tables_dir, "labels"), threshold=0.7
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by inner product of the vectors
+    in sixty-fourths."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    whole = vectors.select("vec_id", vector_search.whole_numbers("embedding", 64).alias("vector"))
+    return vector_search.top_matches(whole, F.col("vec_id") % 20 == 0, k=20)
