@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from downfield.llm.labelled import held_out, labelled_sample
 from downfield.llm.staging import text_or_empty
-from downfield.llm.words import WordValues, chunks
+from downfield.llm.words import WordRows, chunks
 
 BUCKETS = 1 << 17
 REPEATED_WORD = BUCKETS  # the row after the hashed ones
@@ -103,21 +103,21 @@ class QualityModel:
                 vectors[rows] -= parts[:, None] * back * len(rows) ** 0.5
         return cls(vectors @ (layer[1] - layer[0]), float(bias[1] - bias[0]))
 
-    def word_values(self, words: Sequence[bytes]) -> Iterator[tuple[float, int]]:
+    def word_values(self, words: Sequence[bytes]) -> np.ndarray:
         """For each word the sum of its features' values, and their number."""
         rows, owners = _features(words)
         sums = np.bincount(owners, self.value[rows], len(words))
-        return zip(sums.tolist(), np.bincount(owners, minlength=len(words)).tolist(), strict=True)
+        return np.column_stack((sums, np.bincount(owners, minlength=len(words))))
 
-    def scores(self, texts: Sequence[str], known: WordValues) -> list[float]:
+    def scores(self, texts: Sequence[str], known: WordRows) -> list[float]:
         """Probability of good quality of each text. A text without words gets that of the bias alone."""
         split = [_split(text) for text in texts]
         known.learn(split)
         scores = []
         for words in split:
-            values = np.array([*map(known.__getitem__, words), (0.0, 0)]).sum(0)
+            value, count = known.of(words).sum(0) if words else (0.0, 0)
             repeats = _repeats(words)
-            value, count = values[0] + repeats * self.value[REPEATED_WORD], values[1] + repeats
+            value, count = value + repeats * self.value[REPEATED_WORD], count + repeats
             scores.append(float(1 / (1 + np.exp(-(value / (count + FEW_FEATURES) + self.bias)))))
         return scores
 
@@ -127,7 +127,7 @@ def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordValues(model.word_values)
+        known = WordRows(model.word_values)
         for batch in batches:
             yield pd.Series([s for chunk in chunks(batch) for s in model.scores(chunk, known)], dtype="float64")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from downfield.llm import (
     exact_dedup,
+    language_model,
     mixing,
     piece_codec,
     quality_classifier,
@@ -33,6 +34,12 @@ def _piece_model(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from nine tenths of them, beside that of
+    word frequencies alone."""
+    return language_model.score_texts(_documents(spark, tables_dir))
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into a mix of all sources at weights 3, 1, 2 in turn, half
     as large again as the documents and with no source above twice its size."""

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+
 # Characters of text that are split into words at a time, and words kept with their values; both
 # bound memory only.
 CHUNK_CHARS = 2_000_000
@@ -43,3 +45,20 @@ class WordValues(dict):
         if new:
             new = list(new)
             self.update(zip(new, self.evaluate(new), strict=True))
+
+
+class WordRows(WordValues):
+    """Words with several numbers each, kept as rows of an array."""
+
+    def __init__(self, evaluate: Callable[[list], np.ndarray], most: int = KNOWN_WORDS):
+        super().__init__(self._add, most)
+        self.rows_of, self.rows = evaluate, None
+
+    def _add(self, words: list) -> range:
+        new = self.rows_of(words)
+        self.rows = new if self.rows is None or not self else np.concatenate((self.rows, new))
+        return range(len(self.rows) - len(new), len(self.rows))
+
+    def of(self, words: Sequence) -> np.ndarray:
+        """One row for each of ``words``, which must have been learnt."""
+        return self.rows[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
