@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.llm.staging import hot_keys, join_on_skewed_key, materialise, text_or_empty
+from downfield.llm.staging import hot_keys, join_on_skewed_key, keep_rows, materialise, text_or_empty
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -89,3 +89,8 @@ class DigestIndex:
             F.col("copies").alias("group_size"),
             ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
         )
+
+
+def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """The rows of ``docs`` that stay after adding them to ``index``, with all their columns."""
+    return keep_rows(docs, index.add(docs).withColumnRenamed("digest", "text_key"), text_digest())

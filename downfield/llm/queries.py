@@ -15,6 +15,7 @@ from downfield.llm import (
     exact_dedup,
     language_model,
     mixing,
+    near_duplicates,
     piece_codec,
     quality_classifier,
     sharding,
@@ -72,6 +73,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many different texts are linked to it by
+    a Jaccard similarity of at least 0.8 between their five-word shingles."""
+    return near_duplicates.find_near_duplicates(_documents(spark, tables_dir), threshold=0.8).drop("text_key")
+
+
 def encode_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text again."""
     return piece_codec.encode_documents(_documents(spark, tables_dir), _piece_model(model_path))

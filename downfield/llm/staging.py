@@ -43,3 +43,21 @@ def join_on_skewed_key(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFr
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+
+def keep_rows(docs: DataFrame, decisions: DataFrame, text_key: Column) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` (doc_id, text_key, kept; one row each) keeps, with all their
+    columns. ``text_key`` gives the key of a document's text. Of rows that repeat both doc_id and text,
+    one is kept."""
+    keys = ["id_key", "text_key"]
+    id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key")
+    decided = decisions.groupBy(id_key, "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    some = materialise(decided.filter(~F.col("kept") | (F.col("rows") > 1)), "decisions")
+    whole_row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+    keyed = docs.select(id_key, text_key.alias("text_key"), whole_row)
+    kept = keyed.join(some.select(keys), keys, "left_anti")
+    repeated = some.filter("kept")
+    if not repeated.isEmpty():
+        one_each = keyed.join(repeated.select(keys), keys, "left_semi").groupBy(keys).agg(F.first("document").alias("document"))
+        kept = kept.unionByName(one_each)
+    return kept.select("document.*")

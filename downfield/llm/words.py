@@ -62,3 +62,20 @@ class WordRows(WordValues):
     def of(self, words: Sequence) -> np.ndarray:
         """One row for each of ``words``, which must have been learnt."""
         return self.rows[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
+
+
+def hash_words(words: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process; no word is empty."""
+    text = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(1)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(len(text)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64))
+    return mixed(np.add.reduceat(text * powers[place], starts))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit numbers whose bits all depend on all bits of ``values``."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
