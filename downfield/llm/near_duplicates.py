@@ -227,7 +227,8 @@ def _compare(docs: DataFrame, texts: DataFrame, families: DataFrame, threshold:
         F.col("text"),
     )
     dealt = (
-        own_text.join(members, ["id", "node"])
+        # Members grow with the documents, so they are never broadcast, however few they are.
+        own_text.join(members.hint("merge"), ["id", "node"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"),

@@ -55,7 +55,8 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, text_key: Column) -> DataFr
     some = materialise(decided.filter(~F.col("kept") | (F.col("rows") > 1)), "decisions")
     whole_row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
     keyed = docs.select(id_key, text_key.alias("text_key"), whole_row)
-    kept = keyed.join(some.select(keys), keys, "left_anti")
+    # The decisions grow with the documents, so they are never broadcast, however few they are.
+    kept = keyed.join(some.select(keys).hint("merge"), keys, "left_anti")
     repeated = some.filter("kept")
     if not repeated.isEmpty():
         one_each = keyed.join(repeated.select(keys), keys, "left_semi").groupBy(keys).agg(F.first("document").alias("document"))
