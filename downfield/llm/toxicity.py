@@ -87,12 +87,12 @@ class Subsequences:
             yield number, (last > 0) * (weight * scale)[:, None]
 
     def vectors(self, words: Sequence[str]) -> np.ndarray:
-        """One row per word (of at most one window) with the weight of every subsequence."""
+        """One column per word (of at most one window) with the weight of every subsequence."""
         windows, word = self.windows(words)
-        rows = np.zeros((len(words), LETTERS**3), np.float32)
+        columns = np.zeros((LETTERS**3, len(words)), np.float32)
         for number, weight in self.each(windows):
-            np.add.at(rows, (word[:, None], number), weight)
-        return rows
+            np.add.at(columns, (number, word[:, None]), weight)
+        return columns
 
 
 def _fit_machine(inputs: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -123,8 +123,9 @@ class ToxicityModel:
     def train(cls, texts: Sequence[str], labels: Sequence[int], landmarks: int = 256, seed: int = 3) -> ToxicityModel:
         random = np.random.default_rng(seed)
         labels = np.asarray(labels, int)
-        words_of = [sorted({w for w in split_words(t) if len(w) <= WINDOW - 2}) for t in texts]
-        seen = [Counter(w for ws, y in zip(words_of, labels, strict=True) if y == label for w in ws) for label in (0, 1)]
+        seen = [Counter(), Counter()]  # documents of each label that have a word
+        for text, label in zip(texts, labels, strict=True):
+            seen[label].update({w for w in split_words(text) if len(w) <= WINDOW - 2})
         sizes = np.bincount(labels, minlength=2) + 1
         # Words that stand in a far larger share of toxic than of clean documents.
         lift = {w: n / sizes[1] / ((seen[0][w] + 0.5) / sizes[0]) for w, n in seen[1].items() if n >= 3}
@@ -136,19 +137,21 @@ class ToxicityModel:
 
         half = landmarks // 2
         others = list(random.choice(clean, min(half, len(clean)), replace=False))
-        marks = subsequences.vectors(toxic[:half] + others)
-        values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
+        # Forms of one word begin alike; a few of each are enough, and leave room for other words.
+        forms = Counter()
+        varied = [w for w in toxic if forms.update([w[:4]]) or forms[w[:4]] <= 8]
+        marks = subsequences.vectors(varied[:half] + others)
+        values, axes = np.linalg.eigh((marks.T @ marks).astype(float))
         kept = values > 1e-6 * values[-1]
         to_linear = axes[:, kept] / np.sqrt(values[kept])  # kernel values to Nystroem features
-        lookup = np.ascontiguousarray(marks.T)
 
         def features(words: Sequence[str]) -> np.ndarray:
             windows, word = subsequences.windows(words)
-            kernel = np.zeros((len(words), lookup.shape[1]))
+            kernel = np.zeros((len(words), marks.shape[1]))
             for number, weight in subsequences.each(windows):
                 for place in range(WINDOW):
                     some = np.flatnonzero(weight[:, place])
-                    np.add.at(kernel, word[some], lookup[number[some, place]] * weight[some, place, None])
+                    np.add.at(kernel, word[some], marks[number[some, place]] * weight[some, place, None])
             return np.column_stack((kernel @ to_linear, np.ones(len(words))))
 
         negatives = list(random.choice(clean, min(4000, len(clean)), replace=False))
@@ -157,14 +160,15 @@ class ToxicityModel:
         for _ in range(3):  # each time with the clean words that came out worst
             inputs = np.vstack((positive, features(negatives)))
             signs = np.repeat((1.0, -1.0), (len(toxic), len(negatives)))
-            costs = np.concatenate((weight_of / weight_of.mean(), np.full(len(negatives), 3.0))) * 10
+            costs = np.concatenate((weight_of / weight_of.mean(), np.full(len(negatives), 0.5))) * 30
             fitted = _fit_machine(inputs, signs, costs)
-            weights = lookup @ (to_linear @ fitted[:-1])
+            weights = marks @ (to_linear @ fitted[:-1])
             model = cls(subsequences, weights.astype(np.float32), float(fitted[-1]), 1.0, 0.0)
             found = np.array(model.word_values(clean))
             worst = np.argsort(-found)[:2000]
             negatives = sorted({*negatives, *(clean[i] for i in worst if found[i] > -1)})
-        values = model.document_values(list(texts), WordValues(model.word_values))
+        known = WordValues(model.word_values, 50_000)
+        values = [v for chunk in chunks(texts, 200_000) for v in model.document_values(chunk, known)]
         model.slope, model.offset = _fit_odds(np.array(values), labels)
         return model
 
