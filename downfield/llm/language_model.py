@@ -9,12 +9,13 @@ them. All probabilities add up to 1.
 
 Everything the model learns from is counted over all training texts by Spark: how often each word
 occurs, and how often each unit follows each pair of units. The second table has a bounded size however
-large the collection is, so noise-contrastive training draws its examples from it on the driver.
+large the collection is, so noise-contrastive training draws its examples from it in a single task.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -178,6 +179,22 @@ class UnitModel:
         return table.ravel()
 
 
+def fit_units(trigrams: DataFrame) -> UnitModel:
+    """Train the model on counted trigrams. The table is bounded, so one task can hold it; the driver gets
+    only the finished model."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
+        for batch in batches:
+            for parts, name in zip(columns, ("trigram", "n"), strict=True):
+                parts.append(batch.column(name).to_numpy())
+        numbers, counts = map(np.concatenate, columns)
+        yield pa.record_batch([pa.array([pickle.dumps(UnitModel.train(numbers, counts.astype(float)))])], ["model"])
+
+    fitted = trigrams.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else UnitModel.train(np.zeros(0, np.int64), np.zeros(0))
+
+
 def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) with a model of those not held out (one in ``folds`` is):
     doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
@@ -191,8 +208,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     frequent = {bytes(r["word"]): r["n"] for r in counts.filter(F.col("n") >= max(total * FREQUENT_SHARE, 2)).toLocalIterator()}
     ranked = sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))
     own_units = {w: n for n, w in enumerate([END, *ranked[: WORD_UNITS - 1]])}
-    found = materialise(count_trigrams(training, own_units), "unit-trigrams").toPandas()
-    model = UnitModel.train(found["trigram"].to_numpy(np.int64), found["n"].to_numpy(np.float64))
+    model = fit_units(materialise(count_trigrams(training, own_units), "unit-trigrams"))
 
     # Tokens of each shared unit, and words seen once, by which unseen words are judged.
     ending = F.crc32(F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")) % ENDING_UNITS
