@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Raw-store layout of one landed slice file.
 SLICE_PATH_FORMAT = "raw/year=%d/week=%d/%s_plays.json"
 # A slice file path, anchored at both ends: year, week and team key are captured.
-SLICE_PATH_PATTERN = r"^raw/year=(\d+)/week=(\d+)/([^/]+)_plays\.json$"
+SLICE_PATH_PATTERN = r"^raw/year=(\d+)/week=(\d+)/([^/]+)_plays\.json\z"
 
 
 def _col(c: Column | str) -> Column:

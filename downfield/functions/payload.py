@@ -21,17 +21,22 @@ from downfield.schema import SOURCE_FIELDS
 ELEMENT_FIELDS_TYPE = "struct<" + ",".join(f"`{name}`:variant" for name, _ in SOURCE_FIELDS) + ">"
 
 
+BODY_END = "end-of-body"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def body_elements(body: Column | str) -> Column:
     """The body as ``array<variant>``; null unless the whole text is one valid JSON array."""
-    b = _col(body)
-    # The parser accepts trailing text after the array, so the closing bracket is checked too;
-    # surrounding whitespace (newlines included) is allowed.
-    looks_like_array = b.rlike(r"^\s*\[") & b.rlike(r"\]\s*$")
-    return F.when(looks_like_array, F.try_parse_json(b).try_cast("array<variant>"))
+    # The parser accepts trailing text after a value. Read as the first of two elements, a body can
+    # have nothing after it: whatever follows its array makes more elements, or leaves out the mark.
+    wrapped = F.concat(F.lit("["), _col(body), F.lit(f',"{BODY_END}"]'))
+    parts = F.try_parse_json(wrapped).try_cast("array<variant>")
+    ends_well = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == BODY_END)
+    is_array = F.schema_of_variant(F.get(parts, F.lit(0))).startswith("ARRAY")
+    return F.when(ends_well & is_array, F.get(parts, F.lit(0)).try_cast("array<variant>"))
 
 
 def element_fields(element: Column | str) -> Column:

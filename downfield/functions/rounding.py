@@ -30,7 +30,7 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, num_scale: int
     twice = F.abs(n) * F.lit(2 * p).cast("decimal(7,0)") + d
     quotient = F.call_function("div", twice, d * F.lit(2).cast("decimal(1,0)"))
     magnitude = quotient.cast("double") / F.lit(float(p))
-    return F.when(n < 0, -magnitude).otherwise(magnitude)
+    return F.when((n < 0) & (magnitude > 0), -magnitude).otherwise(magnitude)
 
 
 def scaled_units(col: Column | str, scale: int) -> Column:
@@ -55,6 +55,8 @@ def mean_of_rounded(col: Column | str, stored_scale: int, out_scale: int) -> Col
 def exact_mean(col: Column | str, out_scale: int) -> Column:
     """Mean of a double column taken as the decimal each value prints as (up to 9 fractional
     digits), skipping nulls, rounded half away from zero to ``out_scale``; null with no values.
-    NaN and infinite values have no decimal form and are skipped like nulls."""
+    NaN and infinite values have no decimal form; with any of them the mean is that of doubles."""
     value = _col(col).try_cast("decimal(28,9)")
-    return round_ratio(F.sum(value), F.count(value), out_scale, num_scale=9)
+    exact = round_ratio(F.sum(value), F.count(value), out_scale, num_scale=9)
+    odd = F.isnan(_col(col)) | (F.abs(_col(col)) == float("inf"))
+    return F.when(F.bool_or(odd), F.avg(col)).otherwise(exact)

@@ -13,9 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, 'T' (or a space), hours and minutes, optional seconds and fraction, optional zone.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
-OFFSET_SUFFIX = r"[+-]\d{2}(:?\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
+OFFSET_SUFFIX = r"[+-]\d{2}(:?\d{2})?\z"
+# Date and time up to the minute with no seconds after it, and digits past the microseconds.
+WITHOUT_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?!:)"
+PAST_MICROSECONDS = r"(\.\d{6})\d+"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,9 +33,10 @@ def is_iso_datetime(text: Column | str) -> Column:
 def parse_wallclock(text: Column | str) -> Column:
     """ISO-8601 text to a timestamp. A trailing ``Z`` or numeric offset is honoured, no zone
     means UTC, and anything else (null, empty, a bare date or time, words) gives null."""
-    t = _col(text)
+    t = F.regexp_replace(_col(text), WITHOUT_SECONDS, "$1:00")
+    t = F.regexp_replace(t, PAST_MICROSECONDS, "$1")
     zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(is_iso_datetime(t), F.try_to_timestamp(zoned)).cast("timestamp")
+    return F.when(is_iso_datetime(text), F.try_to_timestamp(zoned)).cast("timestamp")
 
 
 def is_readable_wallclock(text: Column | str) -> Column:

@@ -161,7 +161,7 @@ def late_landed_slices(feed: DataFrame, min_days: float = 30.0) -> DataFrame:
     )
     lag = (F.unix_micros("landed_at") - F.unix_micros("last_play_at")) / F.lit(86_400_000_000.0)
     return (
-        per_slice.withColumn("lag_days", F.round(lag, 3))
-        .filter(F.col("lag_days") >= F.lit(min_days))
+        per_slice.filter(lag >= F.lit(min_days))
+        .withColumn("lag_days", F.round(lag, 3))
         .select("year", "week", "team_key", "landed_at", "last_play_at", "lag_days", "rows")
     )

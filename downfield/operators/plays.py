@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from downfield.functions.timeparse import parse_wallclock
 from downfield.functions.keys import row_hash
 from downfield.schema import KEY_COLUMNS, PLAYS_COLUMNS, SOURCE_COLUMNS, SOURCE_FIELDS, TAGGED_COLUMNS
 
 BIG_PLAY_YARDS = 20
+# Percent of the distance to gain that make a play a success, on first to fourth down.
+SUCCESS_PERCENT = (50, 70, 100, 100)
 
 
 def has_keys() -> Column:
@@ -28,9 +31,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~has_keys())
 
 
-def content_hash() -> Column:
-    """A null-aware 64-bit hash of the 27 source fields: the last tie-break between copies."""
-    return row_hash(SOURCE_FIELDS).getField("h64")
+def content_hash(with_text: bool = True) -> Column:
+    """Null-aware hashes of a copy's source fields, year and week: the last tie-break between copies.
+    The text is hashed apart and compared last, so callers that don't return it can leave it out and
+    never read it: copies that differ in nothing else are the same to them."""
+    fields = [(name, dtype) for name, dtype in SOURCE_FIELDS if name != "playText"]
+    parts = [row_hash([*fields, ("year", IntegerType()), ("week", IntegerType())]).getField("h64").alias("fields")]
+    if with_text:
+        parts.append(row_hash([("playText", StringType())]).getField("h64").alias("text"))
+    return F.struct(*parts)
 
 
 def latest_copies(raw: DataFrame, content: Column | None = None) -> DataFrame:
@@ -68,12 +77,12 @@ def normalize_plays(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Da
     )
 
 
-def clean_plays(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def clean_plays(feed: DataFrame, dedupe: bool = True, with_text: bool = True) -> DataFrame:
     """Raw feed rows to clean plays: keyless rows dropped (see ``rejected_rows``), one copy per
     play, typed wallclock, ``season``/``week`` partition keys. With ``dedupe=False`` every keyed
-    copy is kept."""
-    keyed = latest_copies(feed) if dedupe else feed.filter(has_keys())
-    return normalize_plays(keyed).select(*PLAYS_COLUMNS)
+    copy is kept. Without text, ``playText`` is neither read nor returned."""
+    keyed = latest_copies(feed, content_hash(with_text)) if dedupe else feed.filter(has_keys())
+    return normalize_plays(keyed).select(*[c for c in PLAYS_COLUMNS if with_text or c != "playText"])
 
 
 def filter_plays(plays: DataFrame, season: int | None = None, week: int | None = None) -> DataFrame:
@@ -97,18 +106,17 @@ def scrimmage_plays(plays: DataFrame) -> DataFrame:
     return plays.filter(is_scrimmage())
 
 
-def success_flag() -> Column:
-    """A play succeeds when it gains at least half the distance on first down, 70% on second,
-    and all of it on third or fourth. Compared exactly in integers; never null."""
+def success_flag(percent: tuple[int, int, int, int] = SUCCESS_PERCENT) -> Column:
+    """A play succeeds when it gains at least ``percent`` of the distance for its down, first to fourth:
+    by default half on first down, 70 on second, and all of it on third or fourth. Compared exactly
+    in integers; never null."""
     gain = F.col("yardsGained").cast("long")
     dist = F.col("distance").cast("long")
     down = F.col("down")
-    return (
-        F.when((down == 1) & (gain * 2 >= dist), True)
-        .when((down == 2) & (gain * 10 >= dist * 7), True)
-        .when(down.isin(3, 4) & (gain >= dist), True)
-        .otherwise(False)
-    )
+    enough = F.lit(False)
+    for number, part in enumerate(percent, 1):
+        enough = F.when((down == number) & (gain * 100 >= dist * part), True).otherwise(enough)
+    return enough
 
 
 def offense_perspective(plays: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from downfield.sources.sinks import (
     read_plays,
     write_game_stats,
     write_plays,
+    replace_quarantined_season,
     write_quarantine,
 )
 
@@ -49,7 +50,7 @@ def reconvert_season(
     (season, week) partitions present in the new rows; every other partition is kept. The season
     filter is on the feed's ``year`` column, so it reaches the scan as a pushed filter."""
     season_feed = feed.filter(F.col("year") == F.lit(int(season)))
-    quarantined = write_quarantine(rejected_rows(season_feed), quarantine_path, mode="append")
+    quarantined = replace_quarantined_season(rejected_rows(season_feed), season, quarantine_path)
     written = write_plays(clean_plays(season_feed), plays_path, replace_partitions_only=True)
     return ConvertResult(plays_path, quarantine_path, written, quarantined)
 

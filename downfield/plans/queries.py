@@ -8,7 +8,7 @@ fresh folder inside the session's checkpoint folder and return what they read ba
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downfield.operators import approx, ingest, ppa_model, quality, ratings, reports
@@ -26,7 +26,8 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_plays(_feed(spark, tables_dir))
+    """Clean plays without their text, which none of the reports returns."""
+    return clean_plays(_feed(spark, tables_dir), with_text=False)
 
 
 def _stats(
@@ -243,7 +244,13 @@ def run_reports(
     result = jobs.refresh_stats(spark, _feed(spark, tables_dir), work)
     out = None
     for name, df in jobs.run_reports(spark, result.stats_path, team=team, season=season).items():
-        rows = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        # Reports have at most a row for each team and season, so one task can number them.
+        ordered = df.withColumn("_place", F.monotonically_increasing_id())
+        rows = ordered.select(
+            F.lit(name).alias("report"),
+            F.row_number().over(Window.orderBy("_place")).alias("position"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
+        )
         out = rows if out is None else out.unionByName(rows)
     return out
 

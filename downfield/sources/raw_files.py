@@ -31,15 +31,15 @@ def _file_team_key() -> F.Column:
 
 
 def scan_raw_plays(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
-    """Raw plays of one season (or all) with the fixed 27-field schema, plus year, week and the
-    slice's team key."""
+    """Raw plays of one season (or all) with the fixed 27-field schema, plus year, week, the
+    slice's team key and when its file was written, which is all that ``clean_plays`` needs."""
     schema = StructType(
         RAW_PLAY_SCHEMA.fields + [StructField("year", IntegerType()), StructField("week", IntegerType())]
     )
     df = spark.read.schema(schema).option("pathGlobFilter", SLICE_FILE_GLOB).json(root)
     if season is not None:
         df = df.filter(F.col("year") == F.lit(int(season)))
-    return df.withColumn("team_key", _file_team_key())
+    return df.withColumns({"team_key": _file_team_key(), "landed_at": F.col("_metadata.file_modification_time")})
 
 
 def read_raw_bodies(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
@@ -58,6 +58,7 @@ def read_raw_bodies(spark: SparkSession, root: str, season: int | None = None) -
         "week",
         _file_team_key().alias("team"),
         path.alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from downfield.schema import PARTITION_COLUMNS, PLAYS_COLUMNS
+from downfield.schema import PARTITION_COLUMNS, PLAYS_COLUMNS, PLAYS_SCHEMA
 
 # Partitions of at most this many bytes after the pre-write rebalance (AQE splits larger ones).
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -46,10 +46,19 @@ def write_plays(plays: DataFrame, path: str, replace_partitions_only: bool = Fal
     return int(obs.get["rows"])
 
 
-def write_quarantine(rejects: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write rejected rows, as they were read, to a Parquet quarantine table; return the count."""
+def write_quarantine(rejects: DataFrame, path: str) -> int:
+    """Write rejected rows, as they were read, to a Parquet quarantine table partitioned by year,
+    replacing it; return the count."""
     df, obs = _observed_count(rejects, "quarantined")
-    df.write.mode(mode).option("compression", "snappy").parquet(path)
+    df.write.mode("overwrite").partitionBy("year").option("compression", "snappy").parquet(path)
+    return int(obs.get["rows"])
+
+
+def replace_quarantined_season(rejects: DataFrame, season: int, path: str) -> int:
+    """Replace one season's rows of the quarantine table, also if there are none now, so converting a
+    season again never lists a row twice; return the count."""
+    df, obs = _observed_count(rejects.drop("year"), "quarantined")
+    df.write.mode("overwrite").option("compression", "snappy").parquet(f"{path}/year={int(season)}")
     return int(obs.get["rows"])
 
 
@@ -63,7 +72,7 @@ def write_game_stats(stats: DataFrame, path: str) -> int:
 
 def read_plays(spark, path: str) -> DataFrame:
     """The plays table with its partition columns recovered, in schema column order."""
-    return spark.read.parquet(path).select(*PLAYS_COLUMNS)
+    return spark.read.schema(PLAYS_SCHEMA).parquet(path).select(*PLAYS_COLUMNS)
 
 
 def read_game_stats(spark, path: str, view: str | None = None) -> DataFrame:
