@@ -60,8 +60,8 @@ def test_exact_mean_of_six_decimal_values(spark):
     assert got[1000] == 0.0 and got[1001] == 0.0001
 
 
-def test_non_finite_values_do_not_fail_the_mean(spark):
-    # Made-up values: NaN and infinity have no decimal form.
+def test_non_finite_values_make_the_mean_nan(spark):
+    # Made-up values: NaN and infinity have no decimal form, but they aren't null either.
     df = spark.createDataFrame([(1, 0.5), (1, float("nan")), (1, float("inf")), (1, 1.5)], "g int, v double")
     row = df.groupBy("g").agg(exact_mean("v", 4).alias("m"), mean_of_rounded("v", 3, 2).alias("r")).first()
-    assert row["m"] == 1.0 and row["r"] == 1.0
+    assert row["m"] != row["m"] and row["r"] == 1.0
