@@ -45,3 +45,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def last_complete_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest N whose folder ``{path}/batch=N`` was written to the end, which Spark marks with a
+    ``_SUCCESS`` file; None if there is none."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found), default=None)
+
+
+def write_batch(rows: DataFrame, path: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one stream batch to its own folder ``{path}/batch={batch}``. Folders of other batches are
+    never touched, and what an interrupted try of the same batch left is replaced."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .partitionBy(*partition_by)
+        .parquet(f"{path}/batch={batch}")
+    )

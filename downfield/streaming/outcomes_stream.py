@@ -5,7 +5,8 @@ each slice's latest attempt (latest ``attempted_at``, then greatest ``attempt_id
 attempt replaces the slice's earlier outcome and a repeated log row changes nothing. Each
 micro-batch merges the changed slices into a last-attempt table (one row per requested slice,
 so bounded by the request grid) and recomputes the five outcome counts from it, the grid and
-the store listing.
+the store listing. Each batch writes both tables to new folders, the counts last, and goes on from the
+last batch that was written to the end, so one that stops half-way is done again without loss.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from downfield.operators.ingest import ingest_outcomes
 from downfield.schema import FETCH_LOG_SCHEMA
-from downfield.sources.tables import path_exists
+from downfield.sources.tables import last_complete_batch, write_batch
 from downfield.streaming.plays_stream import use_disk_backed_state
 
 SLICE_KEY = ["year", "week", "team"]
@@ -36,10 +37,6 @@ class OutcomeStreamPaths:
     def outcomes(self) -> str:
         return f"{self.root}/outcomes"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/outcomes"
@@ -59,17 +56,19 @@ def latest_attempt_state(log: DataFrame) -> DataFrame:
 
 
 def apply_attempts(
-    spark: SparkSession, changed: DataFrame, paths: OutcomeStreamPaths, grid: DataFrame, stored: DataFrame
+    spark: SparkSession, changed: DataFrame, paths: OutcomeStreamPaths, grid: DataFrame, stored: DataFrame, batch: int
 ) -> None:
-    """Merge changed slices into the last-attempt table, then rewrite the outcome counts."""
+    """Merge changed slices into the last-attempt table, then write the outcome counts."""
+    last = last_complete_batch(spark, paths.outcomes)
+    if last is not None and last >= batch:
+        return
     rows = changed.select(*SLICE_KEY, "last.*")
-    if path_exists(spark, paths.last_attempts):
-        existing = spark.read.parquet(paths.last_attempts)
+    if last is not None:
+        existing = spark.read.parquet(f"{paths.last_attempts}/batch={last}")
         rows = existing.join(changed.select(*SLICE_KEY), on=SLICE_KEY, how="left_anti").unionByName(rows)
-    rows.write.mode("overwrite").parquet(f"{paths.staging}/last_attempts")
-    spark.read.parquet(f"{paths.staging}/last_attempts").write.mode("overwrite").parquet(paths.last_attempts)
-    last = spark.read.parquet(paths.last_attempts)
-    ingest_outcomes(grid, stored, last).write.mode("overwrite").parquet(paths.outcomes)
+    write_batch(rows, paths.last_attempts, batch)
+    attempts = spark.read.parquet(f"{paths.last_attempts}/batch={batch}")
+    write_batch(ingest_outcomes(grid, stored, attempts), paths.outcomes, batch)
 
 
 def start_outcome_stream(
@@ -86,7 +85,7 @@ def start_outcome_stream(
         latest_attempt_state(fetch_log_stream(spark, landing_dir, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda df, _batch_id: apply_attempts(df.sparkSession, df, paths, grid, stored))
+        .foreachBatch(lambda df, batch: apply_attempts(df.sparkSession, df, paths, grid, stored, batch))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -104,4 +103,8 @@ def run_outcome_stream_until_caught_up(
 
 
 def read_outcomes(spark: SparkSession, paths: OutcomeStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.outcomes).select("outcome", "slices")
+    """The counts as of the last batch written to the end."""
+    last = last_complete_batch(spark, paths.outcomes)
+    if last is None:
+        raise FileNotFoundError(f"no batch has been completed under {paths.root}")
+    return spark.read.parquet(f"{paths.outcomes}/batch={last}").select("outcome", "slices")
