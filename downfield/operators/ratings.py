@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 # so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Conjugate-gradient stopping rule: residual norm relative to the right-hand side, and a cap.
+# Conjugate gradients stop at this residual norm, relative to the right-hand side. Rounding may keep them
+# just above it, so after the last iteration a residual up to the second limit is accepted.
 CG_TOLERANCE = 1e-13
+CG_ACCEPTED = 1e-10
 CG_MAX_ITERATIONS = 100_000
 
 RATINGS_SCHEMA = "season int, team string, off_rating double, def_rating double, games_off long, games_def long"
@@ -61,7 +63,7 @@ def _components(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
 
 
 def solve_season(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-norm ratings of one season from its pair statistics."""
+    """Least-norm ratings of one season from its pair statistics; raises if the solver doesn't converge."""
     season = int(pdf["season"].iloc[0])
     mu = float(pdf["mu"].iloc[0])
     teams = pd.Index(sorted(set(pdf["team"]) | set(pdf["opponent"])))
@@ -87,7 +89,8 @@ def solve_season(pdf: pd.DataFrame) -> pd.DataFrame:
     res = b - normal(x)
     p = res.copy()
     rs = res @ res
-    stop = (CG_TOLERANCE * max(1.0, np.sqrt(b @ b))) ** 2
+    size = max(1.0, np.sqrt(b @ b))
+    stop = (CG_TOLERANCE * size) ** 2
     for _ in range(CG_MAX_ITERATIONS):
         if rs <= stop:
             break
@@ -98,6 +101,9 @@ def solve_season(pdf: pd.DataFrame) -> pd.DataFrame:
         rs_new = res @ res
         p = res + (rs_new / rs) * p
         rs = rs_new
+    left = b - normal(x)
+    if not np.sqrt(left @ left) <= CG_ACCEPTED * size:
+        raise ArithmeticError(f"ratings of season {season} did not converge")
     # Null space: adding c to every o and d of one connected group changes no prediction.
     labels = _components(2 * k, t, u + k)
     for lab in np.unique(labels):

@@ -112,10 +112,16 @@ def preview_raw_slices(payloads: DataFrame, n: int = 3, body_col: str = "body")
     )
 
 
-def scan_raw_inferred(payloads: DataFrame, body_col: str = "body") -> DataFrame:
+def scan_raw_inferred(
+    payloads: DataFrame, body_col: str = "body", year: int | None = None, week: int | None = None, team: str | None = None
+) -> DataFrame:
     """Per body, with no schema given: the schema inferred from all of its elements (merged
     across elements), the element count, and each element's key play fields under the inferred
-    types (integers read as bigint, as schema inference gives)."""
+    types (integers read as bigint, as schema inference gives). ``year``, ``week`` and ``team`` choose
+    the bodies of one slice, or of several if some are left out; no other body is parsed."""
+    for column, wanted in (("year", year), ("week", week), ("team", team)):
+        if wanted is not None:
+            payloads = payloads.filter(F.col(column) == wanted)
     elements = _exploded(payloads, body_col)
     per_body = elements.groupBy("fetch_id").agg(
         F.schema_of_variant_agg("el").alias("inferred_schema"),

@@ -7,8 +7,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from downfield.operators import ratings
 from downfield.operators.plays import clean_plays, is_scrimmage
 from downfield.operators.ppa_model import down_mean_baseline, mean_absolute_error
 from downfield.operators.ratings import solve_season
@@ -81,3 +83,12 @@ def test_ppa_model_beats_down_baseline(spark, sf001):
     assert model["rows"] == base["rows"]
     assert model["mae"] <= 0.98 * base["mae"]
     assert scored.filter(F.col("gameId") % 5 != 0).count() == 0
+
+
+def test_ratings_that_do_not_converge_raise(monkeypatch):
+    monkeypatch.setattr(ratings, "CG_MAX_ITERATIONS", 1)
+    pairs = pd.DataFrame(
+        {"season": 2024, "mu": 5.0, "team": ["A", "B", "C", "A"], "opponent": ["B", "C", "A", "C"], "n": [1, 2, 1, 3], "y_sum": [9.0, 4.0, 6.0, 11.0]}
+    )
+    with pytest.raises(ArithmeticError):
+        solve_season(pairs)
