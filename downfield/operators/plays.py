@@ -2,7 +2,7 @@
 
 A game between two requested teams lands once under each team's slice, a file can be read twice,
 and a later copy may carry revised values. A play is identified by ``(gameId, id)``; of its
-copies the one landed last wins (then the greatest slice key), so re-running the conversion or
+copies the one landed last wins (then the greatest slice key, then the greatest values), so re-running the conversion or
 reading rows in another order gives the same table.
 """
 
@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
 
 from downfield.functions.timeparse import parse_wallclock
-from downfield.functions.keys import row_hash
-from downfield.schema import KEY_COLUMNS, PLAYS_COLUMNS, SOURCE_COLUMNS, SOURCE_FIELDS, TAGGED_COLUMNS
+from downfield.schema import KEY_COLUMNS, PLAYS_COLUMNS, SOURCE_COLUMNS, TAGGED_COLUMNS
 
 BIG_PLAY_YARDS = 20
 # Percent of the distance to gain that make a play a success, on first to fourth down.
@@ -31,29 +29,23 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~has_keys())
 
 
-def content_hash(with_text: bool = True) -> Column:
-    """Null-aware hashes of a copy's source fields, year and week: the last tie-break between copies.
-    The text is hashed apart and compared last, so callers that don't return it can leave it out and
-    never read it: copies that differ in nothing else are the same to them."""
-    fields = [(name, dtype) for name, dtype in SOURCE_FIELDS if name != "playText"]
-    parts = [row_hash([*fields, ("year", IntegerType()), ("week", IntegerType())]).getField("h64").alias("fields")]
-    if with_text:
-        parts.append(row_hash([("playText", StringType())]).getField("h64").alias("text"))
-    return F.struct(*parts)
+def copy_order(with_text: bool = True) -> list[Column]:
+    """The order of a play's copies, best first: latest ``landed_at``, then greatest ``team_key``, then
+    greatest stored values in column order, null lowest and NaN highest. The text is compared last, so
+    callers that don't return it can leave it out and never read it: copies that differ in nothing
+    else are the same to them."""
+    values = [c for c in SOURCE_COLUMNS if c != "playText" and c not in KEY_COLUMNS] + ["year", "week"]
+    names = ["landed_at", "team_key", *values, *(["playText"] if with_text else [])]
+    return [F.col(c).desc_nulls_last() for c in names]
 
 
-def latest_copies(raw: DataFrame, content: Column | None = None) -> DataFrame:
-    """One row per ``(gameId, id)``: the copy with the latest ``landed_at``, then the greatest
-    ``team_key``. Exact repeats collapse; a content hash settles any remaining tie so the pick
-    never depends on row order. ``content`` may name a precomputed hash column, for callers that
-    project rows down before the shuffle.
+def latest_copies(raw: DataFrame, with_text: bool = True) -> DataFrame:
+    """One row per ``(gameId, id)``: the first in ``copy_order``, so the pick never depends on row order.
 
     The ``row_number() = 1`` filter lets Spark put a per-partition group limit before the shuffle,
     so each key's copies are cut to one on the map side.
     """
-    content = content if content is not None else content_hash()
-    order = [F.col("landed_at").desc_nulls_last(), F.col("team_key").desc_nulls_last(), content.desc()]
-    w = Window.partitionBy(*KEY_COLUMNS).orderBy(*order)
+    w = Window.partitionBy(*KEY_COLUMNS).orderBy(*copy_order(with_text))
     return raw.filter(has_keys()).withColumn("_copy_rank", F.row_number().over(w)).filter(
         F.col("_copy_rank") == 1
     ).drop("_copy_rank")
@@ -81,7 +73,7 @@ def clean_plays(feed: DataFrame, dedupe: bool = True, with_text: bool = True) ->
     """Raw feed rows to clean plays: keyless rows dropped (see ``rejected_rows``), one copy per
     play, typed wallclock, ``season``/``week`` partition keys. With ``dedupe=False`` every keyed
     copy is kept. Without text, ``playText`` is neither read nor returned."""
-    keyed = latest_copies(feed, content_hash(with_text)) if dedupe else feed.filter(has_keys())
+    keyed = latest_copies(feed, with_text) if dedupe else feed.filter(has_keys())
     return normalize_plays(keyed).select(*[c for c in PLAYS_COLUMNS if with_text or c != "playText"])
 
 

@@ -8,7 +8,7 @@ Spark side, and means of stored rounded values are taken over their scaled integ
 
 from __future__ import annotations
 
-from downfield.schema import PLAYS_COLUMNS
+from downfield.schema import PLAYS_COLUMNS, SOURCE_COLUMNS
 
 
 def _round_ratio(n: str, d: str, s: int) -> str:
@@ -39,11 +39,17 @@ _PARSED_WALLCLOCK = f"""CASE WHEN regexp_full_match(wallclock, '{ISO_DATETIME}')
   TRY_CAST(CASE WHEN regexp_matches(wallclock, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN wallclock ELSE wallclock || 'Z' END
   AS TIMESTAMPTZ) END"""
 
-# Clean plays: keyed rows only, the latest-landed copy (then greatest slice key) per play.
-CLEAN_PLAYS_CTE = """
+# Clean plays: keyed rows only; of a play's copies the latest-landed, then the one with the greatest slice key,
+# then the one with the greatest values, the text compared last.
+_VALUE_ORDER = ", ".join(
+    "clock IS NOT NULL DESC, clock.minutes DESC NULLS LAST, clock.seconds DESC NULLS LAST"
+    if c == "clock" else f"{c} DESC NULLS LAST"
+    for c in [*(c for c in SOURCE_COLUMNS if c != "playText"), "year", "week", "playText"]
+)
+CLEAN_PLAYS_CTE = f"""
 ranked_copies AS (
   SELECT f.*, row_number() OVER (
-    PARTITION BY gameId, id ORDER BY landed_at DESC NULLS LAST, team_key DESC NULLS LAST) AS copy_rank
+    PARTITION BY gameId, id ORDER BY landed_at DESC NULLS LAST, team_key DESC NULLS LAST, {_VALUE_ORDER}) AS copy_rank
   FROM play_feed f WHERE gameId IS NOT NULL AND id IS NOT NULL
 ),
 kept_copies AS (SELECT * EXCLUDE (copy_rank) FROM ranked_copies WHERE copy_rank = 1),

@@ -20,11 +20,24 @@ from pyspark.sql.streaming import StreamingQuery
 from downfield.operators.ingest import ingest_outcomes
 from downfield.schema import FETCH_LOG_SCHEMA
 from downfield.sources.tables import last_complete_batch, write_batch
-from downfield.streaming.plays_stream import use_disk_backed_state
 
 SLICE_KEY = ["year", "week", "team"]
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep state in RocksDB (on local disk, checkpointed to the checkpoint folder)
+    instead of executor heap, unless the session already names another provider: the state
+    grows with the number of slices fetched."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, IN_MEMORY_PROVIDER)
+    if current == IN_MEMORY_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 @dataclass(frozen=True)
 class OutcomeStreamPaths:
     root: str

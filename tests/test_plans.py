@@ -81,10 +81,10 @@ def _exchange_outputs(df) -> list[list[str]]:
     return found
 
 
-def test_null_rates_shuffle_flags_not_plays(spark, sf0001):
-    shuffles = _exchange_outputs(clean_null_rates(read_table(spark, sf0001, "play_feed")))
-    dedupe = [cols for cols in shuffles if "gameId" in cols]
-    assert dedupe == [["gameId", "id", "landed_at", "team_key", "_content", "_null_mask"]]
+def test_null_rates_shuffle_no_text(spark, sf0001):
+    plan = _plan(clean_null_rates(read_table(spark, sf0001, "play_feed")))
+    shuffled = plan[plan.index("Exchange hashpartitioning(gameId"):]
+    assert "isnotnull(playText" in shuffled, "the text is reduced to its being there below (before) the shuffle"
 
 
 def test_conflict_versions_shuffle_only_keys_and_hashes(spark, sf0001):
@@ -92,7 +92,8 @@ def test_conflict_versions_shuffle_only_keys_and_hashes(spark, sf0001):
     assert ["gameId", "id", "_version"] in shuffles
 
 
-def test_report_dedupe_shuffles_only_needed_columns(spark, sf0001):
-    shuffles = _exchange_outputs(queries.team_season_offense(spark, sf0001))
-    dedupe = [cols for cols in shuffles if "id" in cols and "gameId" in cols]
-    assert dedupe and all("playText" not in cols and "driveId" not in cols for cols in dedupe)
+def test_report_dedupe_neither_reads_nor_shuffles_the_text(spark, sf0001):
+    report = queries.team_season_offense(spark, sf0001)
+    dedupe = [cols for cols in _exchange_outputs(report) if "id" in cols and "gameId" in cols]
+    assert dedupe and all("playText" not in cols for cols in dedupe)
+    assert all("playText" not in schema for schema in _scan_schemas(report))
