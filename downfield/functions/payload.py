@@ -79,8 +79,8 @@ def _scalar(v: Column, dtype) -> tuple[Column, Column]:
     return value, F.coalesce(mismatch, F.lit(False))
 
 
-def _field(fields: Column, name: str, dtype) -> tuple[Column, Column]:
-    v = fields.getField(name)
+def typed_value(v: Column, dtype) -> tuple[Column, Column]:
+    """(value decoded as ``dtype``, wrong-type flag) of one variant value."""
     if isinstance(dtype, StructType):
         kind = _kind(v)
         is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
@@ -99,7 +99,7 @@ def _field(fields: Column, name: str, dtype) -> tuple[Column, Column]:
 def decode_fields(fields: Column | str) -> dict[str, Column]:
     """The 27 typed source fields, by name, from an ``element_fields`` struct."""
     f = _col(fields)
-    return {name: _field(f, name, dtype)[0].alias(name) for name, dtype in SOURCE_FIELDS}
+    return {name: typed_value(f.getField(name), dtype)[0].alias(name) for name, dtype in SOURCE_FIELDS}
 
 
 def fields_type_mismatch(fields: Column | str) -> Column:
@@ -107,5 +107,29 @@ def fields_type_mismatch(fields: Column | str) -> Column:
     f = _col(fields)
     flag = F.lit(False)
     for name, dtype in SOURCE_FIELDS:
-        flag = flag | _field(f, name, dtype)[1]
+        flag = flag | typed_value(f.getField(name), dtype)[1]
+    return flag
+
+
+def json_type(v: Column) -> Column:
+    """The JSON type of a variant value: array, boolean, integer (no fraction or exponent), number, object
+    or string; null for JSON null."""
+    kind = _kind(v)
+    # Integers beyond 64 bits are kept as decimals without a fraction.
+    integral = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
+    number = kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return (
+        F.when(integral, "integer").when(number, "number").when(kind == "BOOLEAN", "boolean")
+        .when(kind == "STRING", "string").when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+    )
+
+
+def wrong_type(name: Column | str, v: Column) -> Column:
+    """Whether a variant value has another type than the source field ``name`` should; false for others."""
+    names: dict = {}
+    for field, dtype in SOURCE_FIELDS:
+        names.setdefault(dtype, []).append(field)
+    flag = F.lit(False)
+    for dtype, fields in names.items():
+        flag = F.when(_col(name).isin(fields), typed_value(v, dtype)[1]).otherwise(flag)
     return flag

@@ -6,7 +6,7 @@ the season mean, ratings ``o`` (offense) and ``d`` (defense) minimise
 which makes it unique even when the schedule splits into separate groups of teams.
 
 Spark reduces the rows to per-season sufficient statistics: for each (team, opponent) pair the
-row count and the sum of ``y``. Only these pair statistics reach the solver, one season per
+row count and the sum of ``y``, which also give ``mu``. Only these pair statistics reach the solver, one season per
 group, so its input grows with the number of distinct pairings, not with plays or games. The
 solver runs conjugate gradients on the sparse normal equations (memory linear in the pairs),
 starting from zero, and finally removes any component along the null space (one direction per
@@ -20,7 +20,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The per-season solver runs in executor Python workers; ship this module's code with the task
@@ -36,17 +36,14 @@ CG_MAX_ITERATIONS = 100_000
 RATINGS_SCHEMA = "season int, team string, off_rating double, def_rating double, games_off long, games_def long"
 
 
-def pair_statistics(stats: DataFrame) -> DataFrame:
-    """Per season and (team, opponent): rows, sum of yards per play, and the season's mean."""
+def pair_statistics(stats: DataFrame, *by: str) -> DataFrame:
+    """Per group (a season, or what ``by`` names) and (team, opponent): rows and sum of yards per play."""
     rows = stats.filter(
         F.col("team").isNotNull() & F.col("opponent").isNotNull() & F.col("yards_per_play").isNotNull()
     )
-    season_mean = rows.groupBy("season").agg(F.avg("yards_per_play").alias("mu"))
-    pairs = rows.groupBy("season", "team", "opponent").agg(
+    return rows.groupBy(*(by or ("season",)), "team", "opponent").agg(
         F.count(F.lit(1)).alias("n"), F.sum("yards_per_play").alias("y_sum")
     )
-    # One row per season on the right: Spark broadcasts it when small.
-    return pairs.join(season_mean, on="season", how="inner")
 
 
 def _components(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
@@ -65,7 +62,7 @@ def _components(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
 def solve_season(pdf: pd.DataFrame) -> pd.DataFrame:
     """Least-norm ratings of one season from its pair statistics; raises if the solver doesn't converge."""
     season = int(pdf["season"].iloc[0])
-    mu = float(pdf["mu"].iloc[0])
+    mu = pdf["y_sum"].sum() / pdf["n"].sum()
     teams = pd.Index(sorted(set(pdf["team"]) | set(pdf["opponent"])))
     t = teams.get_indexer(pdf["team"])
     u = teams.get_indexer(pdf["opponent"])
@@ -126,3 +123,29 @@ def opponent_adjusted_ypp(stats: DataFrame) -> DataFrame:
     defence means fewer yards allowed) and the games behind each."""
     pairs = pair_statistics(stats)
     return pairs.groupBy("season").applyInPandas(solve_season, RATINGS_SCHEMA)
+
+
+def team_week_ratings_drift(stats: DataFrame) -> DataFrame:
+    """Per season, week with games and team seen by then: its offensive rating over the schedule to date,
+    the change since the season's previous week with games (null for a team new this week), and its
+    games on offense to date.
+
+    Weekly pair statistics are repeated for every later week of their season, and each week's schedule is
+    solved as a group of its own.
+    """
+    weekly = pair_statistics(stats, "season", "week")
+    weeks = weekly.groupBy("season").agg(F.collect_set("week").alias("weeks"))
+    to_date = weekly.join(weeks, on="season").select(
+        "season", F.explode(F.filter("weeks", lambda w: w >= F.col("week"))).alias("week"),
+        "team", "opponent", "n", "y_sum",
+    )
+
+    def solve_week(pdf: pd.DataFrame) -> pd.DataFrame:
+        return solve_season(pdf).assign(week=int(pdf["week"].iloc[0]))
+
+    rated = to_date.groupBy("season", "week").applyInPandas(solve_week, f"{RATINGS_SCHEMA}, week int")
+    before = F.lag("off_rating").over(Window.partitionBy("season", "team").orderBy("week"))
+    return rated.select(
+        "season", "week", "team", "off_rating", (F.col("off_rating") - before).alias("change"),
+        F.col("games_off").alias("games_to_date"),
+    )

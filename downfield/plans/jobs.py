@@ -6,6 +6,8 @@ next stage never runs on stale input.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +72,15 @@ class StageError(RuntimeError):
         self.stage = stage
 
 
+@contextmanager
+def stage(name: str) -> Iterator[None]:
+    """Report an error inside the block as that of the named stage."""
+    try:
+        yield
+    except Exception as err:
+        raise StageError(name, err) from err
+
+
 @dataclass(frozen=True)
 class RefreshResult:
     plays_written: int
@@ -83,15 +94,11 @@ def refresh_stats(spark: SparkSession, feed: DataFrame, work_dir: str) -> Refres
     """The whole batch job: convert raw plays, then build and write the stats table from the
     plays table as written. A failing stage raises ``StageError`` naming it, and no later stage
     runs, so stale plays are never aggregated."""
-    try:
-        converted = convert_raw_plays(feed, f"{work_dir}/plays", f"{work_dir}/quarantine")
-    except Exception as err:
-        raise StageError("convert", err) from err
     stats_path = f"{work_dir}/stats"
-    try:
+    with stage("convert"):
+        converted = convert_raw_plays(feed, f"{work_dir}/plays", f"{work_dir}/quarantine")
+    with stage("aggregate"):
         rows = build_team_game_stats(spark, converted.plays_path, stats_path)
-    except Exception as err:
-        raise StageError("aggregate", err) from err
     return RefreshResult(converted.rows_written, converted.quarantined, rows, converted.plays_path, stats_path)
 
 

@@ -320,6 +320,46 @@ def _null_rates_sql() -> str:
 NULL_RATES_SQL = _null_rates_sql()
 
 
+DRIVE_RESULTS_SQL = f"""
+WITH {CLEAN_PLAYS_CTE},
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY gameId, driveId ORDER BY playNumber NULLS LAST, id) AS place,
+    count(*) OVER (PARTITION BY gameId, driveId) AS plays
+  FROM clean_plays WHERE down IS NOT NULL AND distance IS NOT NULL AND driveId IS NOT NULL
+)
+SELECT gameId, driveId, max(season) FILTER (place = 1) AS season, max(week) FILTER (place = 1) AS week,
+  max(offense) FILTER (place = 1) AS team, max(defense) FILTER (place = 1) AS opponent,
+  max(period) FILTER (place = 1) AS start_period, max(yardsToGoal) FILTER (place = 1) AS start_yards_to_goal,
+  count(*) AS plays, CAST(sum(yardsGained) AS BIGINT) AS yards,
+  count(*) FILTER ((down = 1 AND 2 * yardsGained >= distance) OR (down = 2 AND 10 * yardsGained >= 7 * distance)
+    OR (down IN (3, 4) AND yardsGained >= distance)) AS successes,
+  coalesce(bool_or(scoring), false) AS scored, max(playType) FILTER (place = plays) AS last_play_type
+FROM placed GROUP BY gameId, driveId
+"""
+
+# Every ratio that occurs on a down is tried on all of the down's plays.
+SUCCESS_THRESHOLDS_SQL = f"""
+WITH {CLEAN_PLAYS_CTE},
+usable AS (
+  SELECT down, CAST(yardsGained AS DOUBLE) / distance AS ratio, ppa > 0 AS good FROM clean_plays
+  WHERE down BETWEEN 1 AND 4 AND distance > 0 AND yardsGained IS NOT NULL AND ppa IS NOT NULL AND NOT isnan(ppa)
+),
+tried AS (
+  SELECT t.down, t.ratio, count(*) FILTER ((u.ratio >= t.ratio) = u.good) AS agreeing
+  FROM (SELECT DISTINCT down, ratio FROM usable) t JOIN usable u ON u.down = t.down GROUP BY t.down, t.ratio
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY down ORDER BY agreeing DESC, ratio) AS place FROM tried),
+in_use AS (
+  SELECT down, count(*) AS plays, [0.5, 0.7, 1.0, 1.0][down]::DOUBLE AS used_threshold,
+    count(*) FILTER ((ratio >= [0.5, 0.7, 1.0, 1.0][down]::DOUBLE) = good) AS agreeing
+  FROM usable GROUP BY down
+)
+SELECT i.down, i.plays, i.used_threshold, i.agreeing / i.plays AS used_agreement,
+  b.ratio AS best_threshold, b.agreeing / i.plays AS best_agreement
+FROM in_use i JOIN best b ON b.down = i.down AND b.place = 1
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL for every query stated here."""
     return {
@@ -351,4 +391,6 @@ def oracle_statements() -> dict[str, str]:
         "reconcile_fetch_with_landed": RECONCILE_FETCH_WITH_LANDED_SQL,
         "late_landed_slices": LATE_LANDED_SLICES_SQL,
         "null_rates": NULL_RATES_SQL,
+        "drive_results": DRIVE_RESULTS_SQL,
+        "calibrate_success_thresholds": SUCCESS_THRESHOLDS_SQL,
     }

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.operators import approx, ingest, ppa_model, quality, ratings, reports
+from downfield.operators import approx, drives, ingest, players, ppa_model, quality, ratings, reports, thresholds, win_model
 from downfield.operators.plays import clean_plays, filter_plays, tag_plays
 from downfield.operators.stats import filter_game_stats, team_game_stats
-from downfield.plans import jobs
+from downfield.plans import incremental, jobs
 from downfield.schema import RAW_WITH_PATH_COLUMNS, TAGGED_COLUMNS
 from downfield.sources import payloads as payload_io
 from downfield.sources.sinks import read_game_stats, read_plays
 from downfield.sources.tables import new_work_dir, read_table
+from downfield.streaming.plays_stream import PlaysStreamPaths, read_stream_stats
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,6 +263,23 @@ def refresh_stats_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_summary(spark, result)
 
 
+def drive_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drive: who had the ball, where it began, its plays and yards, and whether it scored."""
+    return drives.drive_results(_plays(spark, tables_dir))
+
+
+def player_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rushing, passing and receiving totals per player, team and season, read from the play texts."""
+    return players.player_season_stats(clean_plays(_feed(spark, tables_dir)))
+
+
+def calibrate_success_thresholds(
+    spark: SparkSession, tables_dir: str, used: tuple[float, float, float, float] = (0.5, 0.7, 1.0, 1.0)
+) -> DataFrame:
+    """Per down, the success threshold in use against the one that agrees best with positive ppa."""
+    return thresholds.calibrate_success_thresholds(_plays(spark, tables_dir), used)
+
+
 # --- ingest bookkeeping -----------------------------------------------------------------------
 
 
@@ -351,6 +369,32 @@ def ingest_payload_slices(spark: SparkSession, tables_dir: str, raw_root: str |
     return payload_io.land_payload_slices(spark, _payloads(spark, tables_dir), stored, root, f"{work}/staged")
 
 
+def infer_slice_schemas(
+    spark: SparkSession, tables_dir: str, year: int | None = None, week: int | None = None, team: str | None = None
+) -> DataFrame:
+    """The schema each captured body really has, field by field, and where it departs from the play schema."""
+    return payload_io.infer_slice_schemas(_payloads(spark, tables_dir), year=year, week=week, team=team)
+
+
+def convert_slice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every captured slice as a raw JSON file, convert the files into a plays table, read it back."""
+    work = new_work_dir(spark, "slice-files")
+    nothing = spark.createDataFrame([], "path string")
+    payload_io.store_slice_files(_payloads(spark, tables_dir), nothing, f"{work}/raw")
+    feed = payload_io.slice_file_plays(payload_io.read_slice_files(spark, f"{work}/raw"))
+    return read_plays(spark, jobs.convert_raw_plays(feed, f"{work}/plays", f"{work}/quarantine").plays_path)
+
+
+def load_new_slices_end_to_end(spark: SparkSession, tables_dir: str, buckets: int = 1) -> DataFrame:
+    """Build the plays and stats tables from the feed, then load the captured slices that the store listing
+    lacks into them; returns the stats table. ``buckets`` splits each week of the tables by game."""
+    work = new_work_dir(spark, "load")
+    paths = PlaysStreamPaths(f"{work}/tables", buckets)
+    incremental.start_tables(spark, _feed(spark, tables_dir), paths)
+    incremental.load_new_slices(spark, _payloads(spark, tables_dir), _stored(spark, tables_dir), f"{work}/raw", paths)
+    return read_stream_stats(spark, paths)
+
+
 # --- estimates and models ---------------------------------------------------------------------
 
 
@@ -372,3 +416,13 @@ def opponent_adjusted_ypp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expected_points_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out plays with the ppa predicted by a model trained on the others."""
     return ppa_model.expected_points_model(_plays(spark, tables_dir))
+
+
+def team_week_ratings_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, its offensive rating over each week's schedule to date and the change from the week before."""
+    return ratings.team_week_ratings_drift(_stats(spark, tables_dir))
+
+
+def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays of held-out games with the offense's chance of winning, learnt from the other games."""
+    return win_model.win_probability_model(_plays(spark, tables_dir))

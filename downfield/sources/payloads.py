@@ -15,18 +15,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from downfield.functions.keys import slice_path, team_key
-from downfield.functions.payload import body_elements, decode_fields, element_fields, fields_type_mismatch
+from downfield.functions.payload import (
+    body_elements,
+    decode_fields,
+    element_fields,
+    fields_type_mismatch,
+    json_type,
+    wrong_type,
+)
 from downfield.schema import RAW_PLAY_SCHEMA, SOURCE_COLUMNS
 from downfield.sources.tables import path_exists
 
 SLICE_COLUMNS = ["year", "week", "team"]
 
 
+def _with_elements(payloads: DataFrame, body_col: str = "body") -> DataFrame:
+    """The payloads with their elements as ``_els``. JSON lets an object repeat a name, and the last value
+    counts; Spark reads such text only with a setting, which is made in the session."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return payloads.withColumn("_els", body_elements(body_col))
+
+
+def _of_slice(payloads: DataFrame, year: int | None, week: int | None, team: str | None) -> DataFrame:
+    """The payloads of one slice, or of several if some of its parts are None."""
+    for column, wanted in (("year", year), ("week", week), ("team", team)):
+        if wanted is not None:
+            payloads = payloads.filter(F.col(column) == wanted)
+    return payloads
+
+
 def _exploded(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per element of every body that is a valid JSON array: fetch_id, slice, pos, the
     element ``el`` and its fields ``f`` (computed once per element)."""
-    return payloads.select(
-        "fetch_id", *SLICE_COLUMNS, F.posexplode(body_elements(body_col)).alias("pos", "el")
+    return _with_elements(payloads, body_col).select(
+        "fetch_id", *SLICE_COLUMNS, F.posexplode("_els").alias("pos", "el")
     ).withColumn("f", element_fields("el"))
 
 
@@ -44,7 +66,7 @@ def split_corrupt_records(payloads: DataFrame, body_col: str = "body") -> DataFr
     """Every element classified good or rejected, plus one rejected row (pos null) per body that
     is not a JSON array. Reasons, first match: unparseable_body, type_mismatch, missing_key.
     Each body is parsed once: a broken body becomes a single placeholder element."""
-    parsed = payloads.select("fetch_id", body_elements(body_col).alias("_els"))
+    parsed = _with_elements(payloads, body_col).select("fetch_id", "_els")
     broken = F.col("_els").isNull()
     placeholder = F.array(F.lit(None).cast("variant"))
     rows = parsed.select(
@@ -102,7 +124,7 @@ def preview_raw_slices(payloads: DataFrame, n: int = 3, body_col: str = "body")
     """Per body, its first ``n`` plays and total play count: position, id, playType,
     yardsGained, down and distance, decoded as in ``decode_payloads``."""
     fields = decode_fields("f")
-    parsed = payloads.select("fetch_id", *SLICE_COLUMNS, body_elements(body_col).alias("_els"))
+    parsed = _with_elements(payloads, body_col).select("fetch_id", *SLICE_COLUMNS, "_els")
     return parsed.select(
         "fetch_id", *SLICE_COLUMNS, F.size("_els").alias("total_plays"),
         F.posexplode(F.slice("_els", 1, n)).alias("pos", "el"),
@@ -119,10 +141,7 @@ def scan_raw_inferred(
     across elements), the element count, and each element's key play fields under the inferred
     types (integers read as bigint, as schema inference gives). ``year``, ``week`` and ``team`` choose
     the bodies of one slice, or of several if some are left out; no other body is parsed."""
-    for column, wanted in (("year", year), ("week", week), ("team", team)):
-        if wanted is not None:
-            payloads = payloads.filter(F.col(column) == wanted)
-    elements = _exploded(payloads, body_col)
+    elements = _exploded(_of_slice(payloads, year, week, team), body_col)
     per_body = elements.groupBy("fetch_id").agg(
         F.schema_of_variant_agg("el").alias("inferred_schema"),
         F.count(F.lit(1)).alias("plays"),
@@ -138,17 +157,53 @@ def scan_raw_inferred(
     return key_fields.join(per_body, on="fetch_id", how="inner")
 
 
+def infer_slice_schemas(
+    payloads: DataFrame, body_col: str = "body", year: int | None = None, week: int | None = None, team: str | None = None
+) -> DataFrame:
+    """The schema each body really has: per field found in its elements, and per source field, how many
+    elements have it, in how many it is JSON null, its other JSON types, and a status: ``unknown`` (not a
+    source field), ``missing`` (no value), ``mistyped`` (some value of a wrong type) or ``ok``. Names are
+    matched exactly. ``year``, ``week`` and ``team`` choose bodies as in ``scan_raw_inferred``."""
+    elements = _with_elements(_of_slice(payloads, year, week, team), body_col).select(
+        "fetch_id", *SLICE_COLUMNS, F.size("_els").cast("long").alias("elements"), F.posexplode("_els").alias("_pos", "el")
+    )
+    # The first element also brings every source field without a value, so absent ones get a row.
+    listed = F.array(*[F.struct(F.lit(n).alias("key"), F.lit(None).cast("variant").alias("value")) for n in SOURCE_COLUMNS])
+    nothing = F.slice(listed, 1, 0)
+    found = F.coalesce(F.map_entries(F.try_variant_get("el", "$", "map<string,variant>")), nothing)
+    fields = elements.select(
+        "fetch_id", *SLICE_COLUMNS, "elements",
+        F.inline(F.concat(found, F.when(F.col("_pos") == 0, listed).otherwise(nothing))).alias("field", "value"),
+    )
+    value = F.col("value")
+    per_field = fields.groupBy("fetch_id", *SLICE_COLUMNS, "elements", "field").agg(
+        F.count_if(value.isNotNull()).alias("present"),
+        F.count_if(F.is_variant_null(value)).alias("nulls"),
+        F.array_sort(F.collect_set(json_type(value))).alias("json_types"),
+        F.bool_or(wrong_type("field", value)).alias("_wrong"),
+    )
+    status = (
+        F.when(~F.col("field").isin(SOURCE_COLUMNS), "unknown")
+        .when(F.col("present") == F.col("nulls"), "missing")
+        .when(F.col("_wrong"), "mistyped")
+        .otherwise("ok")
+    )
+    return per_field.select(
+        "fetch_id", *SLICE_COLUMNS, "field", "elements", "present", "nulls", "json_types", status.alias("status")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Landing captured bodies in the raw store
 # ---------------------------------------------------------------------------------------------
 
-# Raw-store folder of one slice written by Spark: partition folders holding JSON Lines part
-# files (Spark's text writer names them part-*.txt).
-LANDED_FILE_PATTERN = r"/year=(\d+)/week=(\d+)/team_key=([^/]+)/part-[^/]+$"
+# A file of one slice written by Spark, which names it part-*.txt: JSON Lines, or a body as received in a
+# folder that tells when it was fetched.
+LANDED_FILE_PATTERN = r"/year=(\d+)/week=(\d+)/team_key=([^/]+)/(?:fetched_us=[^/]+/)?part-[^/]+$"
 
 
 def list_raw_store(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Slices present under a raw root written by ``land_payload_slices``: year, week, team_key,
+    """Slices present under a raw root written by ``land_payload_slices`` or ``store_slice_files``: year, week, team_key,
     bytes and the slice's logical path. Only file metadata is read. A missing root is empty."""
     if not path_exists(spark, raw_root):
         return spark.createDataFrame([], "year int, week int, team_key string, bytes long, path string")
@@ -176,8 +231,8 @@ def list_raw_store(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def slices_to_land(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     """Per slice not yet stored: its latest captured body (latest fetched_at, then greatest
-    fetch_id), kept only when it is a non-empty JSON array; with the element array and count."""
-    keyed = payloads.withColumn("team_key", team_key("team")).withColumn(
+    fetch_id), kept only when it is a non-empty JSON array; with the element array and count, and the body itself."""
+    keyed = _with_elements(payloads).withColumn("team_key", team_key("team")).withColumn(
         "path", slice_path("year", "week", "team_key")
     )
     pending = keyed.join(stored.select("path"), on="path", how="left_anti")
@@ -185,9 +240,8 @@ def slices_to_land(payloads: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc_nulls_last()
     )
     latest = pending.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    elements = body_elements("body")
     return latest.select(
-        "year", "week", "team_key", "path", elements.alias("elements"),
+        "year", "week", "team_key", "path", F.col("_els").alias("elements"), "fetched_at", "body",
     ).filter(F.col("elements").isNotNull() & (F.size("elements") > 0)).withColumn(
         "n_plays", F.size("elements").cast("int")
     )
@@ -204,7 +258,7 @@ def land_payload_slices(
     what this run wrote. The raw write uses dynamic partition overwrite: a slice written by an
     interrupted earlier attempt is replaced, never doubled. A failed write raises.
     """
-    slices_to_land(payloads, stored).write.mode("overwrite").parquet(staging_path)
+    slices_to_land(payloads, stored).drop("fetched_at", "body").write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     lines = staged.select(
         "year", "week", "team_key", F.explode("elements").alias("el")
@@ -221,6 +275,33 @@ def land_payload_slices(
     return staged.select("year", "week", "team_key", "path", "n_plays")
 
 
+def store_slice_files(payloads: DataFrame, stored: DataFrame, raw_root: str) -> None:
+    """Store the latest non-empty body of each slice not in ``stored`` as received, one raw JSON file per
+    slice under its year, week, team key and fetch time. Files appear whole and none is ever replaced, so
+    a run that was stopped goes on where it was."""
+    files = slices_to_land(payloads, stored).select(
+        F.col("body").alias("value"), "year", "week", "team_key", F.unix_micros("fetched_at").alias("fetched_us")
+    )
+    files.write.mode("append").partitionBy("year", "week", "team_key", "fetched_us").text(raw_root)
+
+
+def read_slice_files(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The files of ``store_slice_files``: year, week, team_key, landed_at (when fetched) and the body."""
+    files = spark.read.schema("body string, year int, week int, team_key string, fetched_us long")
+    return files.text(raw_root, wholetext=True).select(
+        "year", "week", "team_key", F.timestamp_micros("fetched_us").alias("landed_at"), "body"
+    )
+
+
+def slice_file_plays(files: DataFrame) -> DataFrame:
+    """The plays in slice files as feed rows: the 27 source fields decoded as in ``decode_payloads``, then
+    year, week, team_key and landed_at of the file."""
+    fields = decode_fields("f")
+    place = ["year", "week", "team_key", "landed_at"]
+    elements = _with_elements(files).select(*place, F.explode("_els").alias("el"))
+    return elements.withColumn("f", element_fields("el")).select(*[fields[c] for c in SOURCE_COLUMNS], *place)
+
+
 def read_raw_store(spark: SparkSession, raw_root: str, season: int | None = None) -> DataFrame:
     """Raw plays landed by ``land_payload_slices``, read leniently with the fixed 27-field schema
     (unknown fields ignored, missing or mistyped ones null); year, week and team_key come from
