@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +67,19 @@ def win_probability_model(plays: DataFrame, modulus: int = 5, reg_param: float =
     probability is an even one."""
     features = situation()
     rows = decided_plays(plays).select("gameId", "id", "won", *[c.alias(f"_{n}") for n, c in features.items()])
+    test = rows.filter(is_held_out(modulus))
     assembler = VectorAssembler(inputCols=[f"_{n}" for n in features], outputCol="_features")
-    ready = assembler.transform(rows).select("gameId", "id", "won", "_features")
-    test = ready.filter(is_held_out(modulus))
-    train = ready.filter(~is_held_out(modulus)).withColumn("_label", F.col("won").cast("double"))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = assembler.transform(rows.filter(~is_held_out(modulus))).select(
+        F.col("won").cast("double").alias("_label"), "_features"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if train.select("won").distinct().count() < 2:
-            return test.select("gameId", "id", "won", F.lit(0.5).alias("win_probability"))
-        model = LogisticRegression(
-            featuresCol="_features", labelCol="_label", probabilityCol="_probability", regParam=reg_param
-        ).fit(train)
+        if train.select("_label").distinct().count() < 2:
+            chance = F.lit(0.5)
+        else:
+            model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg_param).fit(train)
+            # Scoring by the model's formula keeps it a plain column expression.
+            weighted = [F.col(f"_{n}") * float(w) for n, w in zip(features, model.coefficients)]
+            chance = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
     finally:
         train.unpersist()
-    chance = vector_to_array("_probability")[1].alias("win_probability")
-    return model.transform(test).select("gameId", "id", "won", chance)
+    return test.select("gameId", "id", "won", chance.alias("win_probability"))
