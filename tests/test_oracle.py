@@ -22,3 +22,10 @@ def test_query_matches_duckdb_sql(spark, sf001, name):
 def test_smallest_tables_match_too(spark, sf0001, name):
     problem = diff(getattr(queries, name)(spark, sf0001), STATEMENTS[name], sf0001)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", ["tag_scrimmage_plays", "drive_results", "calibrate_success_thresholds", "null_rates"])
+def test_tables_with_tied_copies_match_too(spark, data_root, name):
+    odd = str(data_root / "odd")
+    problem = diff(getattr(queries, name)(spark, odd), STATEMENTS[name], odd)
+    assert problem is None, problem
