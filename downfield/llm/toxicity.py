@@ -1,24 +1,23 @@
-"""Toxicity from a string-kernel support vector machine.
+"""Toxicity of texts from a string-kernel support vector machine over sentences.
 
-Two words are alike, for the subsequence kernel, if they share letters in the same order: every three
-letters that both have within a few characters count, less the wider they are spread. An insult
-with characters put between its letters, left out or doubled therefore stays close to the plain one.
+Two sentences are alike, for the subsequence kernel, if they share characters in the same order: every
+three characters that both have within a few places count, less the wider they are spread, and less the
+more documents have them. Spaces count too, so phrases of ordinary words are told apart as well as words,
+and an insult with characters put between its letters, left out or doubled stays close to the plain one.
 
-The machine is trained on labelled sentences. Those of clean documents are clean throughout; in toxic
-documents, the sentences that hold words typical of toxic documents are taken as toxic, for the sake of
-those words. Kernel values are taken against a fixed set of landmark words only (Nystroem's method),
-which makes the machine linear; as the kernel counts shared subsequences, its decision is a sum of
-one learned weight for every three letters in order. Scoring needs just those weights.
+The machine is trained on labelled sentences. Those of clean documents are clean throughout; of a toxic
+document, the sentences that look most toxic so far are taken as toxic, and chosen anew after each fit.
+Kernel values are taken against a fixed set of landmark sentences only (Nystroem's method), which makes
+the machine linear; as the kernel counts shared subsequences, its decision is a sum of one learned
+weight for every three characters in order. Scoring needs just those weights.
 
-A sentence is as toxic as the most toxic word in it, and the score of a document comes from its two
-most toxic words. Single letters with spaces between them are read as one word, and words longer than
-a window are read window by window.
+Long sentences are read passage by passage. The score of a document comes from its most toxic passage.
+Single letters with spaces between them are read as one word.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -30,69 +29,96 @@ from pyspark.sql import functions as F
 
 from downfield.llm.labelled import held_out, labelled_sample
 from downfield.llm.staging import text_or_empty
-from downfield.llm.words import WordValues, chunks
+from downfield.llm.words import chunks
 
-WINDOW = 16  # characters of a word read at once; the next window starts half way through
-SPREAD = 7  # three letters count as a subsequence if they lie within so many characters
+PASSAGE = 64  # characters of a sentence read at once; the next passage starts half way through
+SPREAD = 7  # three characters count as a subsequence if they lie within so many places
 DECAY = 0.7
-LETTERS = 40  # codes: 0 nothing, 1 either end of a word, 2 any rare character, then the common ones
-# Places of three letters after the first one, and their weight by how far they are spread.
+# Places of three characters after the first one, and their weight by how far they are spread.
 PLACES = [(a, b, DECAY ** (b + 1)) for a, b in combinations(range(1, SPREAD), 2)]
+HASH_BITS = 20  # subsequences share a table of so many bits' weights
 NO_WORDS = -2.0  # value of a text without words: far on the clean side
-PUNCTUATION = re.compile(r"[^\w\s]+|_+").sub
-SPACED_LETTERS = re.compile(r"(?<!\S)(\S)[ \t]+(?=\S(?!\S))").sub
-
-
-def split_words(text: str) -> list[str]:
-    """Lower-case words of a text without punctuation, inside words too. Letters that stand alone side by
-    side make one word."""
-    return SPACED_LETTERS(r"\1", PUNCTUATION("", text.lower())).split()
-
-
-class Subsequences:
-    """The three-letter subsequences of words over the most common characters of a sample."""
-
-    def __init__(self, words: Sequence[str]):
-        common = [c for c, _ in Counter("".join(words)).most_common(LETTERS - 3)]
-        self.codes = {ord(c): n for n, c in enumerate(sorted(common), 3)}
-
-    def windows(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of all windows, one row each and padded with 0, and the word of each window."""
-        chars = np.frombuffer(("<" + "><".join(words) + ">").encode("utf-32-le", "surrogatepass"), np.uint32)
-        table = np.full(max(int(chars.max()), max(self.codes, default=0)) + 1, 2, np.int64)
-        table[list(self.codes)] = list(self.codes.values())
-        codes = table[chars]
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        ends = np.cumsum(lengths)
-        starts = ends - lengths
-        codes[starts] = codes[ends - 1] = 1
-        step = WINDOW // 2
-        number = np.maximum(1, -(-(lengths - WINDOW) // step) + 1)
-        word = np.repeat(np.arange(len(words)), number)
-        nth = np.arange(len(word)) - np.repeat(np.cumsum(number) - number, number)
-        at = (starts[word] + nth * step)[:, None] + np.arange(WINDOW)
-        return np.where(at < ends[word][:, None], codes[np.minimum(at, len(codes) - 1)], 0), word
-
-    @staticmethod
-    def each(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each arrangement of three places: the subsequence number at every start, and its weight,
-        which is 0 past the end of a word. Weights are scaled so that longer words aren't more alike."""
-        padded = np.pad(windows, ((0, 0), (0, SPREAD)))
-        filled = (windows > 0).sum(1)
-        total = np.array([sum(max(n - b, 0) * w * w for _, b, w in PLACES) for n in range(WINDOW + 1)])
-        scale = 1 / np.sqrt(np.maximum(total, PLACES[0][2] ** 2))[filled]
-        for a, b, weight in PLACES:
-            last = padded[:, b : b + WINDOW]
-            number = (windows * LETTERS + padded[:, a : a + WINDOW]) * LETTERS + last
-            yield number, (last > 0) * (weight * scale)[:, None]
-
-    def vectors(self, words: Sequence[str]) -> np.ndarray:
-        """One column per word (of at most one window) with the weight of every subsequence."""
-        windows, word = self.windows(words)
-        columns = np.zeros((LETTERS**3, len(words)), np.float32)
-        for number, weight in self.each(windows):
-            np.add.at(columns, (number, word[:, None]), weight)
-        return columns
+BLOCK = 16_000  # characters worked on at once, few enough for the processor's cache
+GAP = "\n" * SPREAD  # stands between sentences, so that no subsequence has letters of two
+# An end mark after a single letter doesn't end a sentence: the letters of a word may be set apart by marks.
+SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uff01\uff1f](?:(?<=\S\S.)\s+|(?<=[\u3002\uff01\uff1f]))").sub
+PUNCTUATION = re.compile(r"[^\w\s]+").sub
+SPACED_LETTERS = re.compile(r" (?<= \S )(?=\S )").sub
+
+
+def split_sentences(text: str) -> list[str]:
+    """Lower-case sentences of a text without punctuation, inside words too, and with one space around
+    every word. Letters that stand alone side by side make one word, and a word said several times in a
+    row counts once."""
+    sentences = []
+    for line in PUNCTUATION("", SENTENCE_END("\n", text.lower()).replace("_", "")).split("\n"):
+        words = line.split()
+        if words:
+            sentences.append(f" {' '.join([w for w, last in zip(words, ['', *words]) if w != last or len(w) == 1])} ")
+    return SPACED_LETTERS("", "\n".join(sentences)).split("\n") if sentences else []
+
+
+class Passages:
+    """The passages of many texts: characters of all sentences in a row, where each passage starts and
+    ends, and the text it is from."""
+
+    def __init__(self, texts: Sequence[str]):
+        split = [split_sentences(text) for text in texts]
+        sentences = [s for some in split for s in some]
+        self.chars = np.frombuffer((GAP.join(sentences) + GAP).encode("utf-32-le", "surrogatepass"), np.uint32)
+        lengths = np.fromiter(map(len, sentences), np.int64, len(sentences))
+        starts = np.cumsum(lengths + len(GAP)) - lengths - len(GAP)
+        step = PASSAGE // 2
+        number = np.maximum(1, -(-(lengths - PASSAGE) // step) + 1)
+        sentence = np.repeat(np.arange(len(sentences)), number)
+        nth = np.arange(len(sentence)) - np.repeat(np.cumsum(number) - number, number)
+        self.starts = starts[sentence] + nth * step
+        self.ends = np.minimum(self.starts + PASSAGE, (starts + lengths)[sentence])
+        self.text = np.repeat(np.arange(len(texts)), list(map(len, split)))[sentence]
+
+    def values(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each passage's subsequences, scaled so that longer ones aren't more alike."""
+        result = np.zeros(len(self.starts))
+        for first in range(0, len(self.chars), BLOCK):
+            here = slice(*np.searchsorted(self.starts, (first, first + BLOCK)))
+            part = self.chars[first : first + BLOCK + PASSAGE + SPREAD]
+            sums = np.zeros(max(len(part) - SPREAD, 0) + 1)
+            for number, weight in subsequences(part):
+                sums[1:] += weights.take(number, mode="clip") * np.float32(weight)
+            np.cumsum(sums, out=sums)
+            result[here] = sums[self.ends[here] - first] - sums[self.starts[here] - first]
+        return result * _scale(self.ends - self.starts)
+
+    def numbers(self, some: np.ndarray) -> np.ndarray:
+        """Subsequence numbers of some passages: one row each, a column for each start and arrangement.
+        Past the end of a passage they are those of the gap alone."""
+        at = self.starts[some, None] + np.arange(PASSAGE + SPREAD)
+        rows = self.chars[np.minimum(at, len(self.chars) - 1)]
+        found = np.stack([n.reshape(len(some), -1)[:, :PASSAGE] for n, _ in subsequences(rows)], 2)
+        past = np.arange(PASSAGE) >= (self.ends - self.starts)[some, None]
+        found[past] = GAP_NUMBER
+        return found.reshape(len(some), -1)
+
+
+def _scale(lengths: np.ndarray) -> np.ndarray:
+    return 1 / np.sqrt(np.maximum(lengths, 8) * sum(w * w for *_, w in PLACES))
+
+
+def _mixed(chars: np.ndarray, factor: int) -> np.ndarray:
+    values = (chars + np.uint32(1)) * np.uint32(factor)
+    return (values ^ (values >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+
+
+def subsequences(chars: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """For each arrangement of three places: the subsequence number at every start with SPREAD characters
+    after it in the last axis, and its weight. Numbers are hashes of the characters themselves."""
+    first, second, third = (_mixed(chars, f) for f in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
+    n = chars.shape[-1] - SPREAD
+    for a, b, weight in PLACES if n > 0 else ():
+        yield (first[..., :n] + second[..., a : a + n] + third[..., b : b + n]) >> np.uint32(32 - HASH_BITS), weight
+
+
+GAP_NUMBER = int(next(subsequences(np.full(SPREAD + 1, ord("\n"), np.uint32)))[0][0])
 
 
 def _fit_machine(inputs: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -108,98 +134,131 @@ def _fit_machine(inputs: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
     return weights
 
 
+def _highest(values: np.ndarray, groups: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` highest values of each group; groups stand in a row."""
+    order = np.lexsort((-values, groups))
+    sorted_groups = groups[order]
+    rank = np.arange(len(order)) - np.searchsorted(sorted_groups, sorted_groups)
+    return order[rank < most]
+
+
 @dataclass
 class ToxicityModel:
-    """``weights`` has one number per subsequence; ``slope`` and ``offset`` turn the mean of a document's
-    two highest word values into the log-odds of being toxic."""
+    """``weights`` has one number per subsequence; ``slope`` and ``offset`` turn the value of a document's
+    most toxic passage into the log-odds of being toxic."""
 
-    subsequences: Subsequences
     weights: np.ndarray
     bias: float
     slope: float
     offset: float
 
     @classmethod
-    def train(cls, texts: Sequence[str], labels: Sequence[int], landmarks: int = 256, seed: int = 3) -> ToxicityModel:
+    def train(cls, texts: Sequence[str], labels: Sequence[int], landmarks: int = 512, seed: int = 3) -> ToxicityModel:
         random = np.random.default_rng(seed)
         labels = np.asarray(labels, int)
-        seen = [Counter(), Counter()]  # documents of each label that have a word
-        for text, label in zip(texts, labels, strict=True):
-            seen[label].update({w for w in split_words(text) if len(w) <= WINDOW - 2})
-        sizes = np.bincount(labels, minlength=2) + 1
-        # Words that stand in a far larger share of toxic than of clean documents.
-        lift = {w: n / sizes[1] / ((seen[0][w] + 0.5) / sizes[0]) for w, n in seen[1].items() if n >= 3}
-        toxic = sorted((w for w, x in lift.items() if x >= 6), key=lambda w: (-seen[1][w] * np.log(lift[w]), w))[:4000]
-        clean = sorted(w for w in seen[0] if lift.get(w, 0) < 2)
-        subsequences = Subsequences([*clean, *seen[1]])
-        if not toxic or not clean:
-            return cls(subsequences, np.zeros(LETTERS**3), 0.0, 0.0, -3.0)
+        none = cls(np.zeros(2**HASH_BITS, np.float32), 0.0, 0.0, -3.0)
+        if len(set(labels.tolist())) < 2:
+            return none
+        # The odds come from every fourth document, which the machine hasn't seen.
+        apart = np.arange(len(texts)) % 4 == 3
+        if len(set(labels[apart].tolist())) < 2 or len(set(labels[~apart].tolist())) < 2:
+            apart = np.zeros(len(texts), bool)
+        measured = apart if apart.any() else ~apart
+        odds_texts, odds_labels = [t for t, m in zip(texts, measured, strict=True) if m], labels[measured]
+        texts, labels = [t for t, a in zip(texts, apart, strict=True) if not a], labels[~apart]
+
+        passages = Passages(texts)
+        toxic = labels[passages.text] == 1 if len(passages.text) else np.zeros(0, bool)
+        if toxic.all() or not toxic.any():
+            return none
+
+        # Documents of each label that have a subsequence.
+        seen = np.zeros((2, 2**HASH_BITS), np.float32)
+        bounds = np.searchsorted(passages.text, np.arange(len(texts) + 1))
+        for text, label in enumerate(labels):
+            if bounds[text] < bounds[text + 1]:
+                chars = passages.chars[passages.starts[bounds[text]] : passages.ends[bounds[text + 1] - 1] + SPREAD]
+                for first in range(0, len(chars), BLOCK):
+                    seen[label][np.concatenate([n for n, _ in subsequences(chars[first : first + BLOCK + SPREAD])])] += 1
+        sizes = np.bincount(labels, minlength=2)
+        rarity = np.log((len(texts) + 1) / (seen.sum(0) + 0.5)).astype(np.float32)
+        rarity[GAP_NUMBER] = 0
+        share = (seen + 2) / (sizes[:, None] + 4)
+        values = passages.values((np.log(share[1] / share[0]) * rarity).astype(np.float32))
+
+        clean = np.flatnonzero(~toxic)
+        suspects = np.flatnonzero(toxic)
+
+        def most_toxic(most: int) -> np.ndarray:
+            return suspects[_highest(values[suspects], passages.text[suspects], most)]
 
         half = landmarks // 2
-        others = list(random.choice(clean, min(half, len(clean)), replace=False))
-        # Forms of one word begin alike; a few of each are enough, and leave room for other words.
-        forms = Counter()
-        varied = [w for w in toxic if forms.update([w[:4]]) or forms[w[:4]] <= 8]
-        marks = subsequences.vectors(varied[:half] + others)
-        values, axes = np.linalg.eigh((marks.T @ marks).astype(float))
-        kept = values > 1e-6 * values[-1]
-        to_linear = axes[:, kept] / np.sqrt(values[kept])  # kernel values to Nystroem features
-
-        def features(words: Sequence[str]) -> np.ndarray:
-            windows, word = subsequences.windows(words)
-            kernel = np.zeros((len(words), marks.shape[1]))
-            for number, weight in subsequences.each(windows):
-                for place in range(WINDOW):
-                    some = np.flatnonzero(weight[:, place])
-                    np.add.at(kernel, word[some], marks[number[some, place]] * weight[some, place, None])
-            return np.column_stack((kernel @ to_linear, np.ones(len(words))))
-
-        negatives = list(random.choice(clean, min(4000, len(clean)), replace=False))
-        positive, weight_of = features(toxic), np.array([seen[1][w] for w in toxic], float)
-        model = None
-        for _ in range(3):  # each time with the clean words that came out worst
-            inputs = np.vstack((positive, features(negatives)))
-            signs = np.repeat((1.0, -1.0), (len(toxic), len(negatives)))
-            costs = np.concatenate((weight_of / weight_of.mean(), np.full(len(negatives), 0.5))) * 30
-            fitted = _fit_machine(inputs, signs, costs)
-            weights = marks @ (to_linear @ fitted[:-1])
-            model = cls(subsequences, weights.astype(np.float32), float(fitted[-1]), 1.0, 0.0)
-            found = np.array(model.word_values(clean))
-            worst = np.argsort(-found)[:2000]
-            negatives = sorted({*negatives, *(clean[i] for i in worst if found[i] > -1)})
-        known = WordValues(model.word_values, 50_000)
-        values = [v for chunk in chunks(texts, 200_000) for v in model.document_values(chunk, known)]
-        model.slope, model.offset = _fit_odds(np.array(values), labels)
+        first = most_toxic(1)
+        marked = np.concatenate([random.choice(x, min(half, len(x)), replace=False) for x in (first, clean)])
+        place_weights = np.tile(np.array([w for *_, w in PLACES], np.float32), PASSAGE)
+
+        def vectors(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            numbers = passages.numbers(some)
+            scale = _scale(passages.ends[some] - passages.starts[some]).astype(np.float32)
+            return numbers, rarity[numbers] * place_weights * scale[:, None]
+
+        mark_numbers, mark_values = vectors(marked)
+
+        def kernel(some: np.ndarray) -> np.ndarray:
+            """Kernel values of some passages with all landmarks, a few landmarks at a time."""
+            result = np.zeros((len(some), len(marked)), np.float32)
+            parts = [(at, *vectors(some[at : at + 250])) for at in range(0, len(some), 250)]
+            for left in range(0, len(marked), 16):
+                right = min(left + 16, len(marked))
+                table = np.zeros((2**HASH_BITS, 16), np.float32)
+                np.add.at(table, (mark_numbers[left:right], np.arange(right - left)[:, None]), mark_values[left:right])
+                for at, numbers, value in parts:
+                    result[at : at + len(numbers), left:right] = np.matmul(value[:, None], table[numbers])[:, 0, : right - left]
+            return result
+
+        axis_values, axes = np.linalg.eigh(kernel(marked).astype(float))
+        kept = axis_values > 1e-6 * axis_values[-1]
+        to_linear = axes[:, kept] / np.sqrt(axis_values[kept])  # kernel values to Nystroem features
+
+        known: dict[int, np.ndarray] = {}
+
+        def features(some: np.ndarray) -> np.ndarray:
+            new = np.array([i for i in some.tolist() if i not in known], np.int64)
+            if len(new):
+                known.update(zip(new.tolist(), kernel(new), strict=True))
+            return np.column_stack((np.stack([known[i] for i in some.tolist()]) @ to_linear, np.ones(len(some))))
+
+        negatives = random.choice(clean, min(2000, len(clean)), replace=False)
+        model = none
+        for _ in range(4):  # each time with the clean passages that came out worst
+            positives = most_toxic(1)
+            inputs = np.vstack((features(positives), features(negatives)))
+            signs = np.repeat((1.0, -1.0), (len(positives), len(negatives)))
+            fitted = _fit_machine(inputs, signs, np.full(len(signs), 30.0))
+            weights = np.zeros(2**HASH_BITS)
+            np.add.at(weights, mark_numbers, mark_values * (to_linear @ fitted[:-1])[:, None])
+            model = cls((weights * rarity).astype(np.float32), float(fitted[-1]), 1.0, 0.0)
+            values = passages.values(model.weights) + model.bias
+            worst = clean[np.argsort(-values[clean])[:1000]]
+            negatives = np.union1d(negatives, worst[values[worst] > -1])
+        model.slope, model.offset = _fit_odds(
+            np.concatenate([model.document_values(chunk) for chunk in chunks(odds_texts)]), odds_labels
+        )
         return model
 
-    def word_values(self, words: Sequence[str]) -> list[float]:
-        """Decision values of words; above 0 is toxic. Of a long word, the highest of its windows."""
-        result = np.full(len(words), -np.inf, np.float32)
-        for first in range(0, len(words), 20_000):
-            part = words[first : first + 20_000]
-            windows, word = self.subsequences.windows(part)
-            sums = np.full(len(windows), self.bias, np.float32)
-            for number, weight in self.subsequences.each(windows):
-                sums += (self.weights[number] * weight).sum(1)
-            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            result[first : first + len(part)] = np.maximum.reduceat(sums, starts)
-        return result.tolist()
-
-    def document_values(self, texts: Sequence[str], known: WordValues) -> list[float]:
-        split = [split_words(text) for text in texts]
-        known.learn(split)
-        values = []
-        for words in split:
-            if len(words) < 2:
-                values.append(known[words[0]] if words else NO_WORDS)
-            else:
-                found = np.fromiter(map(known.__getitem__, words), np.float32, len(words))
-                values.append(float(np.partition(found, len(words) - 2)[-2:].mean()))
-        return values
-
-    def scores(self, texts: Sequence[str], known: WordValues) -> list[float]:
+    def document_values(self, texts: Sequence[str]) -> np.ndarray:
+        """Decision value of the most toxic passage of each text; above 0 is toxic."""
+        result = np.full(len(texts), NO_WORDS)
+        passages = Passages(texts)
+        if len(passages.text):
+            values = passages.values(self.weights) + self.bias
+            starts = np.flatnonzero(np.diff(passages.text, prepend=-1))
+            result[passages.text[starts]] = np.maximum.reduceat(values, starts)
+        return result
+
+    def scores(self, texts: Sequence[str]) -> list[float]:
         """Probability that each text is toxic."""
-        odds = self.slope * np.array(self.document_values(texts, known)) + self.offset
+        odds = self.slope * self.document_values(texts) + self.offset
         return (1 / (1 + np.exp(-np.clip(odds, -50, 50)))).tolist()
 
 
@@ -218,9 +277,8 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordValues(model.word_values)
         for batch in batches:
-            yield pd.Series([s for chunk in chunks(batch) for s in model.scores(chunk, known)], dtype="float64")
+            yield pd.Series([s for chunk in chunks(batch) for s in model.scores(chunk)], dtype="float64")
 
     return score(text_or_empty(text))
 

@@ -45,6 +45,24 @@ def test_toxic_documents_are_found(spark, make_docs, odd_rows):
     assert kept.columns == docs.columns and kept.filter("doc_id is not null").count() == sum(r["predicted"] == 0 for r in got)
 
 
+def test_threats_of_ordinary_words_are_found(spark, make_docs):
+    """Every word of the made-up threats is as common in clean documents; only their order tells."""
+    draw, rows, truth = random.Random(4), [], {}
+    for n in range(400):
+        words, truth[n] = _sentence(draw).split(), int(n % 3 == 0)
+        for _ in range(3):
+            threat = "we will find you and hurt you".split()
+            if truth[n]:
+                at = draw.randint(0, len(words))
+                words = [*words[:at], " ".join(threat), *words[at:]]
+            else:
+                for word in threat:
+                    words.insert(draw.randint(0, len(words)), word)
+        rows.append((n, " ".join(words)))
+    labels = spark.createDataFrame([*truth.items()], "doc_id bigint, toxic int")
+    assert _measure(classify_toxicity(make_docs(rows), labels).collect(), truth) > 0.95
+
+
 def test_junk_has_low_quality(spark, make_docs, odd_rows):
     draw, rows, truth = random.Random(2), [], {}
     for n in range(300):
