@@ -63,6 +63,18 @@ def test_threats_of_ordinary_words_are_found(spark, make_docs):
     assert _measure(classify_toxicity(make_docs(rows), labels).collect(), truth) > 0.95
 
 
+def test_insults_in_rare_letters_are_found(spark, make_docs):
+    """Made-up texts in Latin letters and digits, each with a few made-up Cyrillic words of equal length."""
+    draw, rows, truth = random.Random(5), [], {}
+    for n in range(400):
+        words, truth[n] = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789äöüß", k=5)) for _ in range(60)], int(n % 3 == 0)
+        for _ in range(3):
+            words.insert(draw.randint(0, len(words)), draw.choice(["дубина", "болван"] if truth[n] else ["погода", "музыка", "яблоко"]))
+        rows.append((n, " ".join(words)))
+    labels = spark.createDataFrame([*truth.items()], "doc_id bigint, toxic int")
+    assert _measure(classify_toxicity(make_docs(rows), labels).collect(), truth) > 0.95
+
+
 def test_junk_has_low_quality(spark, make_docs, odd_rows):
     draw, rows, truth = random.Random(2), [], {}
     for n in range(300):
