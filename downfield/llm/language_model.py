@@ -4,8 +4,8 @@ Each word belongs to an output unit. The most frequent words have units of their
 share one by their last two bytes. The model predicts the unit of a word from those of the two words
 before it: their vectors, each weighted for its position, add up to a prediction, whose products with
 the vectors of all units are turned into probabilities. Within a shared unit a word gets its part of
-the unit's training tokens, and words never seen in training share what words seen once suggest for
-them. All probabilities add up to 1.
+the unit's training tokens, less what words seen once suggest for words never seen. That is shared among
+all possible words of the unit by their spelling. All probabilities add up to 1.
 
 Everything the model learns from is counted over all training texts by Spark: how often each word
 occurs, and how often each unit follows each pair of units. The second table has a bounded size however
@@ -37,7 +37,8 @@ UNITS = WORD_UNITS + ENDING_UNITS
 # A word with at least this share of all tokens is looked up in tasks, so at most its inverse are sent
 # there; the counts of other words come by a join.
 FREQUENT_SHARE = 1e-6
-ADDED = 0.1  # added to every count in the base score
+ADDED = 0.1  # added to every count in the base score, and to those of byte pairs
+LOG2_10 = math.log2(10)
 
 
 def tokens(text: str) -> list[bytes]:
@@ -101,6 +102,61 @@ def count_trigrams(texts: DataFrame, own_units: dict[bytes, int]) -> DataFrame:
     return texts.mapInArrow(count, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
 
 
+def count_byte_pairs(words: DataFrame) -> np.ndarray:
+    """How often each byte stands before each other one in ``words`` (word), with END around every word:
+    one row for each second byte."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(256**2, np.int64)
+        for batch in batches:
+            text = np.frombuffer(END + END.join(batch.column("word").to_pylist()) + END, np.uint8).astype(np.int64)
+            counts += np.bincount(text[1:] * 256 + text[:-1], minlength=256**2)
+        some = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["pair", "n"])
+
+    pairs = np.zeros(256**2)
+    for r in words.select("word").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[r["pair"]] = r["n"]
+    return pairs.reshape(256, 256)
+
+
+class Spelling:
+    """Probabilities of all possible words within their ending units. Words are spelt from their last byte
+    to the first, each byte drawn by the one after it, so those of a unit have a sum that the last two
+    bytes tell. Words with units of their own are left out."""
+
+    def __init__(self, pairs: np.ndarray, own: Iterable[bytes]):
+        possible = np.array([bytes([b]).lower() == bytes([b]) and not bytes([b]).isspace() for b in range(256)])
+        possible[END[0]] = True
+        chances = np.where(possible, pairs + ADDED, 0)
+        chances[END[0], END[0]] = 0  # no word is empty
+        chances /= chances.sum(1, keepdims=True)
+        with np.errstate(divide="ignore"):
+            self.logs = np.log10(chances)
+        sums = np.zeros(ENDING_UNITS)
+        letters = [b for b in np.flatnonzero(possible).tolist() if b != END[0]]
+        for last in letters:
+            for before in (END[0], *letters):
+                ending = bytes([last]) if before == END[0] else bytes([before, last])
+                sums[_ending_unit(ending) - WORD_UNITS] += chances[END[0], last] * chances[last, before]
+        own = [w for w in own if w != END]
+        for word, log in zip(own, self._logs(own), strict=True):
+            sums[_ending_unit(word) - WORD_UNITS] -= 10**log
+        self.log_sums = np.log10(sums)
+
+    def _logs(self, words: list[bytes]) -> np.ndarray:
+        if not words:
+            return np.zeros(0)
+        text = np.frombuffer(END + END.join(words) + END, np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        return np.add.reduceat(self.logs[text[1:], text[:-1]], np.cumsum(lengths) - lengths)
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """log10 of the part that each word has of all possible words of its ending unit."""
+        units = np.fromiter(map(_ending_unit, words), np.int64, len(words)) - WORD_UNITS
+        return self._logs(words) - self.log_sums[units]
+
+
 @dataclass
 class UnitModel:
     """The log-bilinear model over units: vectors of the units as context and as prediction, weights of
@@ -217,28 +273,31 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     shared = counts.filter(is_shared).withColumn("ending", ending)
     for r in shared.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") == 1, 1)).alias("once")).collect():
         sizes[r["ending"]], single[r["ending"]] = r["n"], r["once"]
-    unseen = (single + 0.5) / (sizes + 1)
-    log_unseen, log_seen = np.log10(unseen), np.log10((1 - unseen) / np.maximum(sizes, 1))
+    unseen = np.where(sizes > 0, (single + 0.5) / (sizes + 1), 1)
+    log_unseen, log_seen = np.log10(unseen), np.log10(np.where(sizes > 0, 1 - unseen, 1) / np.maximum(sizes, 1))
+    spelling = Spelling(count_byte_pairs(counts.filter(is_shared)), own_units)
     base_total = math.log10(total + ADDED * (distinct + 1))
 
     def frequent_values(words: Iterable[bytes]) -> np.ndarray:
         """(unit, log10 of the part of the unit, log10 for the base score); a negative unit marks words
         that may be known but aren't in the table here."""
-        values = []
-        for word in words:
+        values, words = [], list(words)
+        for word, spelt in zip(words, spelling.log10(words).tolist(), strict=True):
             n = frequent.get(word)
             if word in own_units:
                 values.append((own_units[word], 0.0, math.log10((n or 0) + ADDED)))
             else:
                 at = _ending_unit(word)
-                part = log_unseen[at - WORD_UNITS] if n is None else log_seen[at - WORD_UNITS] + math.log10(n)
+                part = log_unseen[at - WORD_UNITS] + spelt
+                if n:
+                    part = np.logaddexp2(part * LOG2_10, (log_seen[at - WORD_UNITS] + math.log10(n)) * LOG2_10) / LOG2_10
                 values.append((at if n else -at, part, math.log10((n or 0) + ADDED)))
         return np.array(values)
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()),
          ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-         ("rare", pa.list_(pa.binary()))]
+         ("rare", pa.list_(pa.binary())), ("parts", pa.list_(pa.float32()))]
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,9 +311,10 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
                 for w in words:
                     values = known.of(w)
                     units = values[:, 0].astype(np.int64)
-                    rare = [w[i] for i in np.flatnonzero(units < 0).tolist()]
+                    at_rare = np.flatnonzero(units < 0)
+                    rare = [w[i] for i in at_rare.tolist()]
                     total_score = table[_trigrams(np.abs(units))].sum(dtype=float) + values[:, 1].sum()
-                    results.append((len(w), len(w) - len(rare), values[:, 2].sum() - len(w) * base_total, total_score, rare))
+                    results.append((len(w), len(w) - len(rare), values[:, 2].sum() - len(w) * base_total, total_score, rare, values[at_rare, 1]))
                 columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), schema.types[3:], strict=True)]
                 yield pa.record_batch([batch.column(n).slice(at, len(chunk)) for n in ("doc_id", "held_out", "row")] + columns, schema=schema)
                 at += len(chunk)
@@ -263,28 +323,31 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     scored = materialise(
         numbered.mapInArrow(
             score,
-            "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double, rare array<binary>",
+            "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double, rare array<binary>, parts array<float>",
         ),
         "scored-texts",
     )
     # Words that tasks didn't know were scored as unseen; here those with a count are put right.
-    seen = F.element_at(F.array(*[F.lit(float(x)) for x in log_seen - log_unseen]), (ending + 1).cast("int"))
+    seen = F.element_at(F.array(*[F.lit(float(x)) for x in log_seen]), (ending + 1).cast("int"))
     known_words = counts.filter(is_shared & (F.col("n") < max(total * FREQUENT_SHARE, 2))).select(
         "word",
-        (seen + F.log10("n")).alias("more_score"),
+        (seen + F.log10("n")).alias("seen_part"),
         (F.log10(F.col("n") + ADDED) - math.log10(ADDED)).alias("more_base"),
     )
+    ratio = F.col("seen_part") - F.col("rare.parts")
+    more_score = F.greatest(ratio, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(ratio)))  # log10(1 + 10 ** ratio)
     corrections = (
-        scored.select("row", F.explode("rare").alias("word"))
+        scored.select("row", F.explode(F.arrays_zip("rare", "parts")).alias("rare"))
+        .withColumn("word", F.col("rare.rare"))
         .join(known_words, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum("more_score").alias("more_score"), F.sum("more_base").alias("more_base"))
+        .agg(F.count("*").alias("more_known"), F.sum(more_score).alias("more_score"), F.sum("more_base").alias("more_base"))
     )
 
     def plus(column: str, more: str) -> Column:
         return F.col(column) + F.coalesce(F.col(more), F.lit(0))
 
-    return scored.drop("rare").join(corrections, "row", "left").select(
+    return scored.drop("rare", "parts").join(corrections, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -120,3 +121,31 @@ def test_probabilities_add_up(make_docs):
     assert np.allclose(table.sum(1), 1, atol=1e-4)
     assert table[5, 7] > 0.5  # what always follows a pair of units gets likely
     assert language_model.score_texts(make_docs([(1, "a")]).limit(0)).count() == 0
+
+
+def test_unseen_words_share_their_probability():
+    """All words of up to two bytes are gone through; longer ones have what is left of each unit."""
+    pairs = np.zeros((256, 256))
+    spelling = language_model.Spelling(pairs, [language_model.END, b"a", b"bc"])
+    letters = [bytes([b]) for b in range(256) if bytes([b]).lower() == bytes([b]) and not bytes([b]).isspace()]
+    words = [w for w in (*letters, *(a + b for a in letters for b in letters)) if w not in (b"a", b"bc")]
+    sums = Counter()
+    for word, log in zip(words, spelling.log10(words), strict=True):
+        sums[language_model._ending_unit(word)] += 10**log
+    assert len(sums) == language_model.ENDING_UNITS and max(sums.values()) < 1
+
+
+def test_invented_strings_are_less_likely_than_rare_words(make_docs):
+    """Many made-up words seen once don't make a made-up string that nobody wrote as likely as a word seen often."""
+    draw = random.Random(6)
+    once = ["".join(draw.choices("aeioulmnrst", k=8)) + "ka" for _ in range(3000)]
+    rows = [(n, " ".join([*once[n * 10 : n * 10 + 10], *(["solmika"] if n % 10 == 0 else []), *(f"w{i}" for i in range(100))])) for n in range(300)]
+    rows += [(i, t) for i in range(2000, 2100) for t in ("solmika", "zqxvjwka")]
+    got = language_model.score_texts(make_docs(rows[:300] + [r for r in rows[300:] if _is_held_out(r[0])])).collect()
+    scores = {(r["n_known"], r["score"]) for r in got if r["doc_id"] >= 2000}
+    known, invented = ({s for n, s in scores if n == k} for k in (2, 1))
+    assert known and invented and min(known) > max(invented) + 2
+
+
+def _is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 10 == 0
