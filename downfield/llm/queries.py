@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from downfield.llm import (
     exact_dedup,
+    fill_middle,
     language_model,
     mixing,
     near_duplicates,
@@ -109,3 +110,17 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     whole = vectors.select("vec_id", vector_search.whole_numbers("embedding", 64).alias("vector"))
     return vector_search.top_matches(whole, F.col("vec_id") % 20 == 0, k=20)
+
+
+def prepare_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in a middle: where it was cut, and digests of the
+    result and of the text rebuilt from it."""
+    return fill_middle.rearrange(_documents(spark, tables_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
+    )
