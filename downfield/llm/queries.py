@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from downfield.llm import (
     exact_dedup,
     fill_middle,
+    importance_resampling,
     language_model,
     mixing,
     near_duplicates,
@@ -124,3 +125,10 @@ def prepare_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
     )
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the words of every document are like those of the benchmark texts, and the tenth of all
+    documents of 20 words or more that is drawn by it."""
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return importance_resampling.rank_by_target(_documents(spark, tables_dir), benchmark)
