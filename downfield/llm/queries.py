@@ -18,6 +18,7 @@ from downfield.llm import (
     language_model,
     mixing,
     near_duplicates,
+    packed_minhash,
     piece_codec,
     quality_classifier,
     sharding,
@@ -132,3 +133,9 @@ def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents of 20 words or more that is drawn by it."""
     benchmark = read_table(spark, tables_dir, "benchmark")
     return importance_resampling.rank_by_target(_documents(spark, tables_dir), benchmark)
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest doc_id that every document hangs together with by a Jaccard similarity of at least 0.8
+    between two-word shingles."""
+    return packed_minhash.find_near_copies(_documents(spark, tables_dir), percent=80)
