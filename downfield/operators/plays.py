@@ -29,14 +29,18 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~has_keys())
 
 
-def copy_order(with_text: bool = True) -> list[Column]:
-    """The order of a play's copies, best first: latest ``landed_at``, then greatest ``team_key``, then
-    greatest stored values in column order, null lowest and NaN highest. The text is compared last, so
+def copy_ranking(with_text: bool = True) -> list[str]:
+    """The columns that rank a play's copies, of which the greatest wins: ``landed_at``, then ``team_key``,
+    then the stored values in column order, null lowest and NaN highest. The text is compared last, so
     callers that don't return it can leave it out and never read it: copies that differ in nothing
     else are the same to them."""
     values = [c for c in SOURCE_COLUMNS if c != "playText" and c not in KEY_COLUMNS] + ["year", "week"]
-    names = ["landed_at", "team_key", *values, *(["playText"] if with_text else [])]
-    return [F.col(c).desc_nulls_last() for c in names]
+    return ["landed_at", "team_key", *values, *(["playText"] if with_text else [])]
+
+
+def copy_order(with_text: bool = True) -> list[Column]:
+    """The order of a play's copies, best first (see ``copy_ranking``)."""
+    return [F.col(c).desc_nulls_last() for c in copy_ranking(with_text)]
 
 
 def latest_copies(raw: DataFrame, with_text: bool = True) -> DataFrame:

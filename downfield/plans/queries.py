@@ -8,16 +8,18 @@ fresh folder inside the session's checkpoint folder and return what they read ba
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.operators import approx, drives, ingest, players, ppa_model, quality, ratings, reports, thresholds, win_model
+from downfield.operators import approx, drive_values, drives, games, history, ingest, players, ppa_model, quality, ratings, reports, text_search, thresholds, win_model
 from downfield.operators.plays import clean_plays, filter_plays, tag_plays
 from downfield.operators.stats import filter_game_stats, team_game_stats
 from downfield.plans import incremental, jobs
 from downfield.schema import RAW_WITH_PATH_COLUMNS, TAGGED_COLUMNS
 from downfield.sources import payloads as payload_io
-from downfield.sources.sinks import read_game_stats, read_plays
+from downfield.sources.sinks import read_game_stats, read_play_history, read_plays, write_play_history
 from downfield.sources.tables import new_work_dir, read_table
 from downfield.streaming.plays_stream import PlaysStreamPaths, read_stream_stats
 
@@ -65,6 +67,15 @@ def reconvert_season(spark: SparkSession, tables_dir: str, season: int = 2023) -
     return read_plays(spark, f"{work}/plays")
 
 
+def plays_as_of(spark: SparkSession, tables_dir: str, moment: dt.datetime | None = None) -> DataFrame:
+    """Write the history of the plays table and read it back: every version of every play, or those that
+    stood at ``moment``."""
+    path = f"{new_work_dir(spark, 'history')}/plays"
+    write_play_history(history.play_history(_feed(spark, tables_dir)), path)
+    versions = read_play_history(spark, path)
+    return versions if moment is None else versions.filter(history.valid_at(moment))
+
+
 def duplicate_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Play keys landed more than once in the raw feed, with copies and slices."""
     return quality.duplicate_plays(_feed(spark, tables_dir))
@@ -268,11 +279,37 @@ def drive_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drives.drive_results(_plays(spark, tables_dir))
 
 
+def drive_state_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected points of every down, distance and field position, before the drive ends."""
+    return drive_values.drive_state_values(_plays(spark, tables_dir))
+
+
+def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game: who played, the final score and who won."""
+    return games.game_results(_plays(spark, tables_dir))
+
+
+def team_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's teams ranked by whom they beat."""
+    return games.team_strength(game_results(spark, tables_dir))
+
+
 def player_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rushing, passing and receiving totals per player, team and season, read from the play texts."""
     return players.player_season_stats(clean_plays(_feed(spark, tables_dir)))
 
 
+def play_text_search(
+    spark: SparkSession,
+    tables_dir: str,
+    searches: tuple[str, ...] = ("fumble recovered", "FG missed", "intercepted return 40", "ruling stands"),
+) -> DataFrame:
+    """Index the play descriptions, and find the ten best plays for each of ``searches`` from the index."""
+    index = new_work_dir(spark, "text-index")
+    text_search.write_text_index(clean_plays(_feed(spark, tables_dir)), index)
+    return text_search.search_plays(spark, index, searches)
+
+
 def calibrate_success_thresholds(
     spark: SparkSession, tables_dir: str, used: tuple[float, float, float, float] = (0.5, 0.7, 1.0, 1.0)
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from downfield.operators.history import HISTORY_COLUMNS
 from downfield.schema import PARTITION_COLUMNS, PLAYS_COLUMNS, PLAYS_SCHEMA
 
 # Partitions of at most this many bytes after the pre-write rebalance (AQE splits larger ones).
@@ -81,3 +82,18 @@ def read_game_stats(spark, path: str, view: str | None = None) -> DataFrame:
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def write_play_history(history: DataFrame, path: str) -> int:
+    """Replace the history table (see ``operators.history``), partitioned like the plays table; return rows
+    written."""
+    df, obs = _observed_count(history.hint("rebalance", *PARTITION_COLUMNS), "versions_written")
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    return int(obs.get["rows"])
+
+
+def read_play_history(spark, path: str) -> DataFrame:
+    """The history table with its partition columns recovered, in order. Filters on ``valid_from`` and
+    ``valid_to`` reach the scan, which skips files whose versions all lie elsewhere."""
+    schema = f"{PLAYS_SCHEMA.toDDL()}, valid_from timestamp, valid_to timestamp"
+    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
