@@ -261,7 +261,8 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     training = rows.filter(~F.col("held_out")).select("text")
     counts = materialise(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(r["word"]): r["n"] for r in counts.filter(F.col("n") >= max(total * FREQUENT_SHARE, 2)).toLocalIterator()}
+    is_frequent = F.col("n") >= max(total * FREQUENT_SHARE, 2)
+    frequent = {bytes(r["word"]): r["n"] for r in counts.filter(is_frequent | (F.col("word") == bytearray(END))).toLocalIterator()}
     ranked = sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))
     own_units = {w: n for n, w in enumerate([END, *ranked[: WORD_UNITS - 1]])}
     model = fit_units(materialise(count_trigrams(training, own_units), "unit-trigrams"))
@@ -294,6 +295,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
                 values.append((at if n else -at, part, math.log10((n or 0) + ADDED)))
         return np.array(values)
 
+    unknown_ends = 0 if END in frequent else 1  # in each text, if there was nothing to learn from
     schema = pa.schema(
         [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()),
          ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
@@ -314,7 +316,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
                     at_rare = np.flatnonzero(units < 0)
                     rare = [w[i] for i in at_rare.tolist()]
                     total_score = table[_trigrams(np.abs(units))].sum(dtype=float) + values[:, 1].sum()
-                    results.append((len(w), len(w) - len(rare), values[:, 2].sum() - len(w) * base_total, total_score, rare, values[at_rare, 1]))
+                    results.append((len(w), len(w) - len(rare) - unknown_ends, values[:, 2].sum() - len(w) * base_total, total_score, rare, values[at_rare, 1]))
                 columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), schema.types[3:], strict=True)]
                 yield pa.record_batch([batch.column(n).slice(at, len(chunk)) for n in ("doc_id", "held_out", "row")] + columns, schema=schema)
                 at += len(chunk)
@@ -329,7 +331,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     )
     # Words that tasks didn't know were scored as unseen; here those with a count are put right.
     seen = F.element_at(F.array(*[F.lit(float(x)) for x in log_seen]), (ending + 1).cast("int"))
-    known_words = counts.filter(is_shared & (F.col("n") < max(total * FREQUENT_SHARE, 2))).select(
+    known_words = counts.filter(is_shared & ~is_frequent).select(
         "word",
         (seen + F.log10("n")).alias("seen_part"),
         (F.log10(F.col("n") + ADDED) - math.log10(ADDED)).alias("more_base"),

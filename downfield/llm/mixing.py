@@ -47,13 +47,14 @@ def _preference(size: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Target words of each source. Sources, sorted by code point with null last, have the given
     weights in turn; together they get ``share`` of all words. A target stops at ``most`` times its
-    source's size, and what is left over is shared among the others by weight, until none is above.
+    source's size, and what is left over is shared among the others by weight, until none is above. A source
+    without words has a target of 0.
 
     Sources are few beside documents; this ranks one row per source."""
     totals = sizes.groupBy("source_key").agg(
         F.first("source").alias("source"),
         F.sum("size").alias("source_size"),
-        (F.sum(F.col("size") * _preference(F.col("size"))) / F.sum("size")).alias("mean_preference"),
+        F.try_divide(F.sum(F.col("size") * _preference(F.col("size"))), F.sum("size")).alias("mean_preference"),
     )
     turn = F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from downfield.llm import language_model
+from downfield.llm.labelled import labelled_sample
 from downfield.llm.quality_classifier import classify_quality
 from downfield.llm.toxicity import classify_toxicity, drop_toxic
 
@@ -76,6 +77,33 @@ def test_insults_in_rare_letters_are_found(spark, make_docs):
     assert _measure(classify_toxicity(make_docs(rows), labels).collect(), truth) > 0.95
 
 
+def test_long_labelled_texts_are_learnt_from(spark, make_docs):
+    """Made-up documents of which all toxic ones, or all bad ones, are long."""
+    draw, rows, truth = random.Random(7), [], {}
+    for n in range(150):
+        truth[n] = n % 2
+        words = _sentence(draw, 4000 if truth[n] else 40).split()
+        for _ in range(30 * truth[n]):
+            words.insert(draw.randint(0, len(words)), draw.choice(["blockhead", "nitwit", "dunce"]))
+        rows.append((n, " ".join(words)))
+    labels = spark.createDataFrame([(n, t, 1 - t) for n, t in truth.items()], "doc_id bigint, toxic int, quality int")
+    docs = make_docs(rows)
+    assert min(len(text) for n, text in rows if truth[n]) > 20_000
+    assert _measure(classify_toxicity(docs, labels).collect(), truth) > 0.95
+    junk = make_docs([(n, text.replace(" ", "$$$ ") if truth[n] else text) for n, text in rows])
+    assert _measure(classify_quality(junk, labels).collect(), {n: 1 - t for n, t in truth.items()}) > 0.95
+
+
+def test_samples_stay_within_their_size(spark, make_docs):
+    docs = make_docs([(n, "x" * (900 if n % 4 == 0 else 8)) for n in range(200)] + [(500, None)])
+    labels = spark.createDataFrame([(n, int(n < 100)) for n in range(200)] + [(500, 1), (501, None)], "doc_id bigint, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", 1000, most_chars=3000)
+    for _, texts in sample.groupby("label")["text"]:
+        assert 1000 < texts.str.len().sum() <= 3000 and {8, 900} == set(texts.str.len())
+    tiny = labelled_sample(docs, labels, "toxic", 1000, most_chars=1)
+    assert sorted(tiny["label"]) == [0, 1]
+
+
 def test_junk_has_low_quality(spark, make_docs, odd_rows):
     draw, rows, truth = random.Random(2), [], {}
     for n in range(300):
@@ -114,6 +142,15 @@ def test_base_scores_are_exact(scored):
         assert abs(r["base_score"] - base) < 1e-6 * max(1, abs(base)) and r["score"] < 0
 
 
+def test_the_end_of_a_text_is_counted_however_rare(make_docs):
+    training, held = ([i for i in range(100) if _is_held_out(i) == out] for out in (False, True))
+    rows = {r["held_out"]: r for r in language_model.score_texts(make_docs([(training[0], "a b"), (held[0], "a")])).collect()}
+    assert (rows[True]["n_known"], rows[True]["train_tokens"]) == (2, 3)
+    assert rows[True]["base_score"] == pytest.approx(2 * math.log10(1.1 / 3.4))
+    alone = language_model.score_texts(make_docs([(held[0], "a")])).first()
+    assert (alone["n_tokens"], alone["n_known"], alone["train_tokens"]) == (2, 0, 0)
+
+
 def test_probabilities_add_up(make_docs):
     numbers, counts = np.array([1, 2, 5 * language_model.UNITS + 7]), np.array([5.0, 3.0, 9.0])
     model = language_model.UnitModel.train(numbers, counts, steps=200, batch=64)

@@ -79,6 +79,15 @@ def test_mix_of_odd_rows(make_docs, odd_rows):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_sources_of_empty_texts_are_left_out(make_docs):
+    rows = [(1, None, "a"), (2, " ", "a"), *((n, "w " * 10, "b") for n in range(10, 30)), (3, "", None)]
+    docs = make_docs(rows)
+    assert {r["source"] for r in mix(docs).collect()} == {"b"}
+    targets = {r["source_key"]: (r["source_size"], r["target"]) for r in plan_mix(docs).collect()}
+    assert targets == {"=a": (0, 0.0), "=b": (200, 300.0), "": (0, 0.0)}
+    assert mix(make_docs(rows[:2])).count() == 0
+
+
 def test_shards_are_even_and_keep_copies_together(make_docs):
     draw = random.Random(2)
     rows = [(n, "y" * draw.randint(1, 400)) for n in range(3000)] + [(5000 + n, "copy") for n in range(20)]
