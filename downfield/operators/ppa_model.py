@@ -64,16 +64,18 @@ def fit_ppa_model(train: DataFrame) -> PipelineModel:
 
 def expected_points_model(plays: DataFrame, modulus: int = 5) -> DataFrame:
     """Train on plays of games not held out, predict the held-out plays: gameId, id, ppa and the
-    predicted value."""
+    predicted value, which is 0 if there is no play to train on."""
     usable = model_plays(plays).select("gameId", "id", "ppa", *[c for c in FEATURES])
     # Fitting makes several passes (two indexers, the solver); keep the training columns cached
     # for them rather than re-running the de-duplication each time.
     train = usable.filter(~is_held_out(modulus)).persist(StorageLevel.MEMORY_AND_DISK)
+    test = usable.filter(is_held_out(modulus))
     try:
+        if train.isEmpty():
+            return test.select("gameId", "id", "ppa", F.lit(0.0).alias("predicted"))
         model = fit_ppa_model(train)
     finally:
         train.unpersist()
-    test = usable.filter(is_held_out(modulus))
     return model.transform(_prepared(test)).select("gameId", "id", "ppa", F.col("predicted").cast("double"))
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from downfield.operators import ratings
 from downfield.operators.plays import clean_plays, is_scrimmage
-from downfield.operators.ppa_model import down_mean_baseline, mean_absolute_error
+from downfield.operators.ppa_model import down_mean_baseline, expected_points_model, mean_absolute_error
 from downfield.operators.ratings import solve_season
 from downfield.plans import queries
 from downfield.sources.tables import read_table
+from helpers import feed, play
 
 
 def test_distinct_estimates_within_five_percent(spark, sf001):
@@ -92,3 +93,9 @@ def test_ratings_that_do_not_converge_raise(monkeypatch):
     )
     with pytest.raises(ArithmeticError):
         solve_season(pairs)
+
+
+def test_held_out_plays_without_any_to_train_on_get_no_points(spark):
+    rows = [play(5, i, "A", 1, 10, 3, ppa=0.5, yardsToGoal=50, period=1, playType="Rush") for i in range(3)]  # game 5 is held out
+    assert [r["predicted"] for r in expected_points_model(clean_plays(feed(spark, rows))).collect()] == [0.0] * 3
+    assert expected_points_model(clean_plays(feed(spark, []))).count() == 0
