@@ -1,52 +1,36 @@
-"""Loading new slices into existing tables: land the files, merge their plays, bring the stats up to date.
+"""Loading new slices: land their files, then bring the plays and stats tables up to date.
 
-The tables are those of ``streaming.plays_stream``: a load writes new folders and its last step, the
-index, makes them count. The list of slices loaded and the rows without keys are written before it
-under the same batch number, and count only if the index of that batch is complete. So a load that was stopped at any
-point is done again by the next one, and one without new slices changes nothing.
+The landed files are all that a load leaves behind for the next one. Landing skips slices that are stored, and
+the tables are made from the feed and all landed files together, replacing what was there. So a load that was
+stopped at any point is made good by the next one, and one without new slices changes nothing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from downfield.operators.plays import rejected_rows
-from downfield.plans.jobs import stage
+from downfield.plans.jobs import RefreshResult, refresh_stats, stage
 from downfield.sources.payloads import list_raw_store, read_slice_files, slice_file_plays, store_slice_files
-from downfield.sources.tables import last_complete_batch, path_exists, write_batch
-from downfield.streaming.plays_stream import PlaysStreamPaths, merge_copies
-
-SLICE_FILE_KEY = ["year", "week", "team_key", "landed_at"]
 
 
-def start_tables(spark: SparkSession, feed: DataFrame, paths: PlaysStreamPaths) -> None:
-    """Make the plays and stats tables from a whole feed, as their first batch."""
-    write_batch(rejected_rows(feed), paths.quarantine, 0)
-    merge_copies(spark, feed, paths, 0)
+@dataclass(frozen=True)
+class LoadResult:
+    slices_landed: int
+    tables: RefreshResult
 
 
 def load_new_slices(
-    spark: SparkSession, payloads: DataFrame, stored: DataFrame, raw_root: str, paths: PlaysStreamPaths
-) -> int:
-    """Land the captured slices that are neither in ``stored`` nor under ``raw_root``, then merge all slices
-    under ``raw_root`` that no complete load has merged. Returns the number of slices merged; an error
+    spark: SparkSession, feed: DataFrame, payloads: DataFrame, stored: DataFrame, raw_root: str, tables_dir: str
+) -> LoadResult:
+    """Land the captured slices that are neither in ``stored`` nor under ``raw_root``, then write the plays,
+    quarantine and stats tables under ``tables_dir`` from ``feed`` and all slices under ``raw_root``. An error
     names the stage that failed, and no later stage runs."""
     with stage("land"):
         here = list_raw_store(spark, raw_root).select("path")
+        before = here.count()
         store_slice_files(payloads, stored.select("path").unionByName(here), raw_root)
-    with stage("merge"):
-        files = read_slice_files(spark, raw_root)
-        last = last_complete_batch(spark, paths.index)
-        loaded = f"{paths.root}/loaded_slices"
-        if last is not None and path_exists(spark, loaded):
-            done = spark.read.parquet(loaded).filter(F.col("batch") <= last)
-            files = files.join(done.select(*SLICE_FILE_KEY), on=SLICE_FILE_KEY, how="left_anti")
-        batch = 0 if last is None else last + 1
-        write_batch(files.select(*SLICE_FILE_KEY), loaded, batch)
-        new = spark.read.parquet(f"{loaded}/batch={batch}").count()
-        if new:
-            plays = slice_file_plays(files)
-            write_batch(rejected_rows(plays), paths.quarantine, batch)
-            merge_copies(spark, plays, paths, batch)
-    return new
+        landed = list_raw_store(spark, raw_root).count() - before
+    slices = slice_file_plays(read_slice_files(spark, raw_root))
+    return LoadResult(landed, refresh_stats(spark, feed.select(*slices.columns).unionByName(slices), tables_dir))

@@ -21,7 +21,6 @@ from downfield.schema import RAW_WITH_PATH_COLUMNS, TAGGED_COLUMNS
 from downfield.sources import payloads as payload_io
 from downfield.sources.sinks import read_game_stats, read_play_history, read_plays, write_play_history
 from downfield.sources.tables import new_work_dir, read_table
-from downfield.streaming.plays_stream import PlaysStreamPaths, read_stream_stats
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,14 +421,14 @@ def convert_slice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_plays(spark, jobs.convert_raw_plays(feed, f"{work}/plays", f"{work}/quarantine").plays_path)
 
 
-def load_new_slices_end_to_end(spark: SparkSession, tables_dir: str, buckets: int = 1) -> DataFrame:
-    """Build the plays and stats tables from the feed, then load the captured slices that the store listing
-    lacks into them; returns the stats table. ``buckets`` splits each week of the tables by game."""
+def load_new_slices_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the captured slices that the store listing lacks, write the plays and stats tables from the feed and
+    the new slices together, and return the stats table."""
     work = new_work_dir(spark, "load")
-    paths = PlaysStreamPaths(f"{work}/tables", buckets)
-    incremental.start_tables(spark, _feed(spark, tables_dir), paths)
-    incremental.load_new_slices(spark, _payloads(spark, tables_dir), _stored(spark, tables_dir), f"{work}/raw", paths)
-    return read_stream_stats(spark, paths)
+    result = incremental.load_new_slices(
+        spark, _feed(spark, tables_dir), _payloads(spark, tables_dir), _stored(spark, tables_dir), f"{work}/raw", f"{work}/tables"
+    )
+    return read_game_stats(spark, result.tables.stats_path)
 
 
 # --- estimates and models ---------------------------------------------------------------------

@@ -13,7 +13,7 @@ from downfield.operators.plays import clean_plays
 from downfield.operators.stats import team_game_stats
 from downfield.plans import incremental, jobs
 from downfield.sources.payloads import infer_slice_schemas, read_slice_files, slice_file_plays, store_slice_files
-from downfield.streaming import plays_stream
+from downfield.sources.sinks import read_game_stats, read_plays
 
 FETCHED = dt.datetime(2024, 9, 9)
 ELEMENTS = [
@@ -56,28 +56,40 @@ def test_schema_of_a_body(spark):
     assert got["home"] == (3, 0, 0, [], "missing")
 
 
-@pytest.mark.parametrize("stopped", [None, "loaded_slices", "plays", "unit_index"])
+@pytest.mark.parametrize("stopped", [None, "write_quarantine", "write_plays", "write_game_stats"])
 def test_loading_new_slices_equals_a_full_build(spark, tmp_path, monkeypatch, stopped):
     old = feed(spark, [play(1, i, "A", 1, 10, i, landed_at=FETCHED - dt.timedelta(days=1)) for i in range(3)])
-    paths, raw = plays_stream.PlaysStreamPaths(str(tmp_path / "tables"), 1), str(tmp_path / "raw")
     payloads = _payloads(spark, [("A", json.dumps(ELEMENTS)), ("Stored", json.dumps(ELEMENTS))])
     stored = spark.createDataFrame([("raw/year=2024/week=1/Stored_plays.json",)], "path string")
-    incremental.start_tables(spark, old, paths)
+    raw, tables = str(tmp_path / "raw"), str(tmp_path / "tables")
+    jobs.refresh_stats(spark, old, tables)
     if stopped:
-        write = plays_stream.write_batch
+        write = getattr(jobs, stopped)
 
-        def stop(rows, path, *args):
-            if path.endswith(stopped):
-                raise RuntimeError("stopped while writing")
-            write(rows, path, *args)
+        def stop(rows, path, *args, **options):
+            write(rows.limit(1), path, *args, **options)  # what a stop half-way may leave
+            raise RuntimeError("stopped while writing")
 
         with monkeypatch.context() as patch:
-            patch.setattr(plays_stream, "write_batch", stop)
-            patch.setattr(incremental, "write_batch", stop)
-            with pytest.raises(jobs.StageError, match="merge"):
-                incremental.load_new_slices(spark, payloads, stored, raw, paths)
-    assert incremental.load_new_slices(spark, payloads, stored, raw, paths) == 1
-    whole = clean_plays(old.unionByName(slice_file_plays(read_slice_files(spark, raw))))
-    assert _same(plays_stream.read_stream_plays(spark, paths), whole)
-    assert _same(plays_stream.read_stream_stats(spark, paths), team_game_stats(whole))
-    assert incremental.load_new_slices(spark, payloads, stored, raw, paths) == 0
+            patch.setattr(jobs, stopped, stop)
+            with pytest.raises(jobs.StageError, match="aggregate" if stopped == "write_game_stats" else "convert"):
+                incremental.load_new_slices(spark, old, payloads, stored, raw, tables)
+    whole = None
+    for landed in (0 if stopped else 1, 0):
+        result = incremental.load_new_slices(spark, old, payloads, stored, raw, tables)
+        assert (result.slices_landed, result.tables.quarantined) == (landed, 1)
+        whole = whole or clean_plays(old.unionByName(slice_file_plays(read_slice_files(spark, raw))))
+        assert whole.count() == 4
+        assert _same(read_plays(spark, result.tables.plays_path), whole)
+        assert _same(read_game_stats(spark, result.tables.stats_path), team_game_stats(whole))
+
+
+def test_a_failed_landing_changes_no_table(spark, tmp_path, monkeypatch):
+    def stop(*args):
+        raise RuntimeError("stopped while landing")
+
+    monkeypatch.setattr(incremental, "store_slice_files", stop)
+    with pytest.raises(jobs.StageError, match="land"):
+        nothing = spark.createDataFrame([], "path string")
+        incremental.load_new_slices(spark, feed(spark, []), _payloads(spark, []), nothing, str(tmp_path / "raw"), str(tmp_path / "tables"))
+    assert not (tmp_path / "tables").exists()
