@@ -13,7 +13,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.operators import approx, drive_values, drives, games, history, ingest, players, ppa_model, quality, ratings, reports, text_search, thresholds, win_model
+from downfield.operators import (
+    approx,
+    drive_values,
+    drives,
+    games,
+    history,
+    ingest,
+    players,
+    ppa_model,
+    quality,
+    ratings,
+    reports,
+    text_search,
+    thresholds,
+    win_model,
+)
+from downfield.operators import fetch_runs as log_runs
+from downfield.operators import scoring_runs as score_runs
 from downfield.operators.plays import clean_plays, filter_plays, tag_plays
 from downfield.operators.stats import filter_game_stats, team_game_stats
 from downfield.plans import incremental, jobs
@@ -288,6 +305,12 @@ def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.game_results(_plays(spark, tables_dir))
 
 
+def scoring_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game, its longest run of unanswered points and the score at which it began."""
+    plays = _plays(spark, tables_dir)
+    return score_runs.scoring_runs(plays, games.game_results(plays))
+
+
 def team_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each season's teams ranked by whom they beat."""
     return games.team_strength(game_results(spark, tables_dir))
@@ -349,6 +372,11 @@ def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fetch_runs(spark: SparkSession, tables_dir: str, idle: dt.timedelta = log_runs.IDLE) -> DataFrame:
+    """The fetch log divided into downloader runs by pauses of more than ``idle``, and what each achieved."""
+    return log_runs.fetch_runs(read_table(spark, tables_dir, "fetch_attempts"), idle)
+
+
 def reconcile_fetch_with_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per grid slice: last fetch, stored file and landed plays compared."""
     return ingest.reconcile_fetch_with_landed(
