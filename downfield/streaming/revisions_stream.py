@@ -12,11 +12,13 @@ every batch exactly once, also after a stop; readers take the newest version of
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -27,6 +29,10 @@ from downfield.schema import FEED_SCHEMA, KEY_COLUMNS, SOURCE_COLUMNS
 from downfield.streaming.outcomes_stream import use_disk_backed_state
 from downfield.streaming.plays_stream import feed_stream
 
+# The counter runs in executor Python workers; ship this module's code with the task so workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The fields in which copies of a play can differ.
 CONTENT = [c for c in SOURCE_COLUMNS if c not in KEY_COLUMNS]
 # A copy's values in the order in which copies of one landing are compared; the text counts last.
