@@ -1,15 +1,19 @@
-"""Language-model scores of texts from a log-bilinear neural model.
+"""Language-model scores of texts from a log-bilinear neural model in two steps: first a unit, then the word.
 
 Each word belongs to an output unit. The most frequent words have units of their own, the others
 share one by their last two bytes. The model predicts the unit of a word from those of the two words
 before it: their vectors, each weighted for its position, add up to a prediction, whose products with
-the vectors of all units are turned into probabilities. Within a shared unit a word gets its part of
-the unit's training tokens, less what words seen once suggest for words never seen. That is shared among
-all possible words of the unit by their spelling. All probabilities add up to 1.
+the vectors of all units are turned into probabilities.
 
-Everything the model learns from is counted over all training texts by Spark: how often each word
-occurs, and how often each unit follows each pair of units. The second table has a bounded size however
-large the collection is, so noise-contrastive training draws its examples from it in a single task.
+Within a shared unit, a word first gets its part of the unit's training tokens, less what words seen once
+suggest for words never seen. That is shared among all possible words of the unit by their spelling. Every
+word seen often enough also has a vector of its own, whose product with a vector of the context
+raises or lowers its part. All probabilities add up to 1.
+
+Both steps are trained by noise-contrastive estimation, on what Spark counts over all training texts. How
+often each unit follows each pair of units is a table of bounded size, from which one task trains the
+first step. Contexts with similar predictions form a group, and how often each word occurs in each group grows with
+the collection: so do the words with vectors, which tasks train side by side, as none depends on another.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,11 @@ END = b"\n"  # the token after the last word; no word has white space in it
 WORD_UNITS = 96  # END is the first of them
 ENDING_UNITS = 64
 UNITS = WORD_UNITS + ENDING_UNITS
+GROUPS = 16  # of contexts, for the words within a unit
+GROUP_DIMENSIONS = 8
+LEAST_SEEN = 4  # times that a word must occur in training texts to get a vector
+# Words with a smaller share of the words in a part of the collection don't count towards the most frequent ones.
+NOTABLE_SHARE = 1e-4
 # A word with at least this share of all tokens is looked up in tasks, so at most its inverse are sent
 # there; the counts of other words come by a join.
 FREQUENT_SHARE = 1e-6
@@ -56,31 +66,36 @@ def _unit_values(own: dict[bytes, int]) -> WordValues:
     return WordValues(lambda words: [own[w] if w in own else _ending_unit(w) for w in words])
 
 
-def _trigrams(units: np.ndarray) -> np.ndarray:
-    """Each unit with the two before it as one number; before the first token stands END twice."""
-    padded = np.concatenate(((0, 0), units))
-    return (padded[:-2] * UNITS + padded[1:-1]) * UNITS + padded[2:]
-
+def _contexts(units: np.ndarray, lengths: list[int]) -> np.ndarray:
+    """The two units before each token of consecutive texts, as one number; before a text stands END twice."""
+    first, second = np.concatenate(((0, 0), units[:-2])), np.concatenate(((0,), units[:-1]))
+    first = first[: len(units)]
+    first[np.cumsum(lengths) - lengths] = 0
+    return first * UNITS + second
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in ``texts`` (text): word, n."""
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 
-    def send(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], schema=schema)
+def frequent_words(texts: DataFrame, most: int) -> list[bytes]:
+    """About the ``most`` most frequent words of ``texts`` (text), END left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+
+        def notable() -> pa.RecordBatch:
+            least = counts.total() * NOTABLE_SHARE
+            some = {w: n for w, n in counts.items() if n >= least}
+            return pa.record_batch([pa.array(some.keys(), pa.binary()), pa.array(some.values(), pa.int64())], ["word", "n"])
+
         for batch in batches:
             for chunk in chunks(map(str, batch.column("text"))):
                 for text in chunk:
-                    counts.update(tokens(text))
+                    counts.update(text.encode().lower().split())
                 if len(counts) > 500_000:
-                    yield send(counts)
+                    yield notable()
                     counts.clear()
-        yield send(counts)
+        yield notable()
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
 def count_trigrams(texts: DataFrame, own_units: dict[bytes, int]) -> DataFrame:
@@ -93,15 +108,48 @@ def count_trigrams(texts: DataFrame, own_units: dict[bytes, int]) -> DataFrame:
             for chunk in chunks(map(str, batch.column("text"))):
                 words = [tokens(text) for text in chunk]
                 unit_of.learn(words)
-                found = [_trigrams(np.fromiter(map(unit_of.__getitem__, w), np.int64, len(w))) for w in words]
-                numbers, times = np.unique(np.concatenate(found), return_counts=True)
-                counts[numbers] += times
+                lengths = list(map(len, words))
+                units = np.fromiter(map(unit_of.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
+                np.add.at(counts, _contexts(units, lengths) * UNITS + units, 1)
         some = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["trigram", "n"])
 
     return texts.mapInArrow(count, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
 
 
+def count_words(texts: DataFrame, own_units: dict[bytes, int], groups: np.ndarray) -> DataFrame:
+    """How often each token occurs in ``texts`` (text), in all and in each group of contexts: word, n, g0, g1
+    and so on. ``groups`` has the group of every pair of units."""
+    names = [f"g{g}" for g in range(GROUPS)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: dict[bytes, int] = {}
+        units, counts = np.zeros(0, np.int64), np.zeros((0, GROUPS), np.int32)
+
+        def send() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(rows.keys(), pa.binary()), *map(pa.array, counts[: len(rows)].T.copy())], ["word", *names])
+
+        for batch in batches:
+            for chunk in chunks(map(str, batch.column("text"))):
+                words = [tokens(text) for text in chunk]
+                new = list(set().union(*words).difference(rows))
+                rows.update(zip(new, range(len(rows), len(rows) + len(new)), strict=True))
+                units = np.concatenate((units, np.array([own_units[w] if w in own_units else _ending_unit(w) for w in new], np.int64)))
+                counts = np.concatenate((counts, np.zeros((len(new), GROUPS), np.int32)))
+                lengths = list(map(len, words))
+                at = np.fromiter(map(rows.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
+                np.add.at(counts.reshape(-1), at * GROUPS + groups[_contexts(units[at], lengths)], 1)
+                if len(rows) > 500_000:
+                    yield send()
+                    rows.clear()
+                    units, counts = units[:0], counts[:0]
+        yield send()
+
+    counted = texts.mapInArrow(count, "word binary, " + ", ".join(f"{name} int" for name in names))
+    summed = counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in names])
+    return summed.select("word", sum((F.col(name) for name in names[1:]), F.col(names[0])).alias("n"), *names)
+
+
 def count_byte_pairs(words: DataFrame) -> np.ndarray:
     """How often each byte stands before each other one in ``words`` (word), with END around every word:
     one row for each second byte."""
@@ -234,10 +282,60 @@ class UnitModel:
             table[unit] = (odds - np.log(np.exp(odds).sum(1, keepdims=True))) / math.log(10)
         return table.ravel()
 
+    def group_contexts(self, trigrams: np.ndarray, counts: np.ndarray) -> ContextGroups:
+        """Put pairs of units that predict alike into one group, by k-means weighted with their counts."""
+        weights = np.bincount(trigrams // UNITS, counts, UNITS**2) + 1e-6
+        weights /= weights.sum()
+        first, second = self.context * self.position[0], self.context * self.position[1]
+        predicted = (first[:, None] + second).reshape(UNITS**2, -1)
+        share = np.exp(self.bias - self.bias.max())
+        share /= share.sum()
+        # Distances are differences between the predictions for all units, each weighted by its share.
+        outputs = (self.output - share @ self.output) * np.sqrt(share)[:, None]
+        predicted = (predicted - weights @ predicted) @ np.linalg.svd(outputs, full_matrices=False)[2].T * np.linalg.svd(outputs, compute_uv=False)
+        spread, directions = np.linalg.eigh((predicted * weights[:, None]).T @ predicted)
+        points = predicted @ directions[:, ::-1][:, :GROUP_DIMENSIONS] / math.sqrt(max(spread[-1], 1e-12))
+        centres = points[np.random.default_rng(5).choice(UNITS**2, GROUPS, False, weights)]
+        for _ in range(20):
+            groups = ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
+            sizes = np.bincount(groups, weights, GROUPS)
+            sums = np.stack([np.bincount(groups, weights * column, GROUPS) for column in points.T], 1)
+            centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1e-300)[:, None], centres)
+        return ContextGroups(groups, centres)
+
 
-def fit_units(trigrams: DataFrame) -> UnitModel:
-    """Train the model on counted trigrams. The table is bounded, so one task can hold it; the driver gets
-    only the finished model."""
+@dataclass
+class ContextGroups:
+    """The group of every pair of units, and a vector for each group."""
+
+    of_pair: np.ndarray
+    vectors: np.ndarray
+
+    def word_gains(self, counts: np.ndarray, expected: np.ndarray, noise: int = 8, ridge: float = 2.0) -> np.ndarray:
+        """By how much (natural logarithm) each group of contexts makes each word likelier than its frequency in its unit does.
+
+        ``counts`` has a row for each word with its occurrences by group, and ``expected`` those that its frequency
+        suggests. Noise-contrastive estimation tells the occurrences from ``noise`` times the expected ones.
+        Each word's vector is found by Newton's method, many words at a time."""
+        contexts = np.column_stack((self.vectors, np.ones(GROUPS)))
+        size = contexts.shape[1]
+        squares = (contexts[:, :, None] * contexts[:, None]).reshape(GROUPS, -1)
+        vectors = np.zeros((len(counts), size))
+        for _ in range(6):
+            real = 1 / (1 + noise * np.exp(-np.clip(vectors @ contexts.T, -5, 5)))
+            slope = (counts * (1 - real) - noise * expected * real) @ contexts - ridge * vectors
+            bend = (((counts + noise * expected) * real * (1 - real)) @ squares).reshape(-1, size, size) + ridge * np.eye(size)
+            vectors += np.clip(np.linalg.solve(bend, slope[:, :, None])[:, :, 0], -2, 2)
+        return np.clip(vectors @ contexts.T, -5, 5)
+
+
+def fit_units(trigrams: DataFrame) -> tuple[UnitModel, ContextGroups]:
+    """Train the model on counted trigrams, and group contexts by it. The table is bounded, so one task can hold
+    it; the driver gets only the results."""
+
+    def train(numbers: np.ndarray, counts: np.ndarray) -> tuple[UnitModel, ContextGroups]:
+        model = UnitModel.train(numbers, counts)
+        return model, model.group_contexts(numbers, counts)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
@@ -245,10 +343,51 @@ def fit_units(trigrams: DataFrame) -> UnitModel:
             for parts, name in zip(columns, ("trigram", "n"), strict=True):
                 parts.append(batch.column(name).to_numpy())
         numbers, counts = map(np.concatenate, columns)
-        yield pa.record_batch([pa.array([pickle.dumps(UnitModel.train(numbers, counts.astype(float)))])], ["model"])
+        yield pa.record_batch([pa.array([pickle.dumps(train(numbers, counts.astype(float)))])], ["model"])
 
     fitted = trigrams.repartition(1).mapInArrow(fit, "model binary").first()
-    return pickle.loads(fitted["model"]) if fitted else UnitModel.train(np.zeros(0, np.int64), np.zeros(0))
+    return pickle.loads(fitted["model"]) if fitted else train(np.zeros(0, np.int64), np.zeros(0))
+
+
+@dataclass
+class WordParts:
+    """What part of its ending unit each word has, whatever the context: ``sizes`` and ``single`` are the tokens
+    of each unit and its words seen once, by which words never seen are judged."""
+
+    sizes: np.ndarray
+    single: np.ndarray
+    spelling: Spelling
+
+    def log10(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """log10 of the parts of ``words``, seen ``counts`` times; those of all possible words of a unit add up to 1."""
+        at = np.fromiter(map(_ending_unit, words), np.int64, len(words)) - WORD_UNITS
+        unseen = np.where(self.sizes > 0, (self.single + 0.5) / (self.sizes + 1), 1)[at]
+        with np.errstate(divide="ignore"):
+            seen = np.log10((1 - unseen) * counts / np.maximum(self.sizes, 1)[at])
+        return np.logaddexp2((np.log10(unseen) + self.spelling.log10(words)) * LOG2_10, seen * LOG2_10) / LOG2_10
+
+
+def fit_words(counts: DataFrame, parts: WordParts, in_groups: np.ndarray, groups: ContextGroups) -> DataFrame:
+    """Train the vectors of the words in ``counts``: word, n, part (log10) and gains, the log10 by which each group
+    of contexts changes the part, null for words seen less than LEAST_SEEN times. ``in_groups`` has
+    the tokens of each ending unit by group."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
+            often = np.flatnonzero(n >= LEAST_SEEN)
+            at = np.fromiter((_ending_unit(words[i]) for i in often), np.int64, len(often)) - WORD_UNITS
+            by_group = np.column_stack([batch.column(f"g{g}").to_numpy()[often] for g in range(GROUPS)])
+            expected = in_groups[at] * (n[often] / parts.sizes[at])[:, None]
+            gains: list[np.ndarray | None] = [None] * len(words)
+            for i, gain in zip(often.tolist(), (groups.word_gains(by_group, expected) / math.log(10)).astype(np.float32), strict=True):
+                gains[i] = gain
+            yield pa.record_batch(
+                [batch.column("word"), batch.column("n"), pa.array(parts.log10(words, n)), pa.array(gains, pa.list_(pa.float32()))],
+                ["word", "n", "part", "gains"],
+            )
+
+    return counts.mapInArrow(fit, "word binary, n long, part double, gains array<float>")
 
 
 def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -259,47 +398,49 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     alone. Null texts count as empty, which have the one token END."""
     rows = docs.select("doc_id", held_out("doc_id", folds, 0).alias("held_out"), text_or_empty().alias("text"))
     training = rows.filter(~F.col("held_out")).select("text")
-    counts = materialise(count_words(training), "word-counts")
+    own_units = {w: n for n, w in enumerate([END, *frequent_words(training, WORD_UNITS - 1)])}
+    model, groups = fit_units(materialise(count_trigrams(training, own_units), "unit-trigrams"))
+    counts = materialise(count_words(training, own_units, groups.of_pair), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("n") >= max(total * FREQUENT_SHARE, 2)
-    frequent = {bytes(r["word"]): r["n"] for r in counts.filter(is_frequent | (F.col("word") == bytearray(END))).toLocalIterator()}
-    ranked = sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))
-    own_units = {w: n for n, w in enumerate([END, *ranked[: WORD_UNITS - 1]])}
-    model = fit_units(materialise(count_trigrams(training, own_units), "unit-trigrams"))
+    base_total = math.log10(total + ADDED * (distinct + 1))
 
-    # Tokens of each shared unit, and words seen once, by which unseen words are judged.
+    is_own = F.col("word").isin([bytearray(w) for w in own_units])
+    own_counts = {bytes(r["word"]): r["n"] for r in counts.filter(is_own).select("word", "n").collect()}
+    shared = counts.filter(~is_own)
     ending = F.crc32(F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")) % ENDING_UNITS
-    is_shared = ~F.col("word").isin([bytearray(w) for w in own_units])
-    sizes, single = np.zeros(ENDING_UNITS), np.zeros(ENDING_UNITS)
-    shared = counts.filter(is_shared).withColumn("ending", ending)
-    for r in shared.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") == 1, 1)).alias("once")).collect():
-        sizes[r["ending"]], single[r["ending"]] = r["n"], r["once"]
-    unseen = np.where(sizes > 0, (single + 0.5) / (sizes + 1), 1)
-    log_unseen, log_seen = np.log10(unseen), np.log10(np.where(sizes > 0, 1 - unseen, 1) / np.maximum(sizes, 1))
-    spelling = Spelling(count_byte_pairs(counts.filter(is_shared)), own_units)
-    base_total = math.log10(total + ADDED * (distinct + 1))
+    single, in_groups = np.zeros(ENDING_UNITS), np.zeros((ENDING_UNITS, GROUPS))
+    sums = [F.sum(f"g{g}") for g in range(GROUPS)]
+    for at, once, *tokens_in in shared.groupBy(ending).agg(F.count(F.when(F.col("n") == 1, 1)), *sums).collect():
+        single[at], in_groups[at] = once, tokens_in
+    parts = WordParts(in_groups.sum(1), single, Spelling(count_byte_pairs(shared), own_units))
+    words_known = materialise(fit_words(shared, parts, in_groups, groups), "word-vectors")
+
+    # What the gains of a unit's words add to the sum of their parts, by which all are divided again.
+    added = [F.sum(F.pow(F.lit(10.0), "part") * (F.pow(F.lit(10.0), F.col("gains")[g]) - 1)) for g in range(GROUPS)]
+    log_sums = np.zeros((UNITS, GROUPS))
+    for at, *more in words_known.filter("gains IS NOT NULL").groupBy(ending).agg(*added).collect():
+        log_sums[WORD_UNITS + at] = np.log10(1 + np.array(more))
+
+    is_frequent = F.col("n") >= max(total * FREQUENT_SHARE, 2)
+    found = words_known.filter(is_frequent).withColumn("gains", F.coalesce("gains", F.array_repeat(F.lit(0.0).cast("float"), GROUPS))).toArrow()
+    frequent = {w: (i, n) for i, (w, n) in enumerate(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True), 1)}
+    gains = np.concatenate((np.zeros((1, GROUPS), np.float32), found["gains"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)))
 
     def frequent_values(words: Iterable[bytes]) -> np.ndarray:
-        """(unit, log10 of the part of the unit, log10 for the base score); a negative unit marks words
-        that may be known but aren't in the table here."""
-        values, words = [], list(words)
-        for word, spelt in zip(words, spelling.log10(words).tolist(), strict=True):
-            n = frequent.get(word)
-            if word in own_units:
-                values.append((own_units[word], 0.0, math.log10((n or 0) + ADDED)))
-            else:
-                at = _ending_unit(word)
-                part = log_unseen[at - WORD_UNITS] + spelt
-                if n:
-                    part = np.logaddexp2(part * LOG2_10, (log_seen[at - WORD_UNITS] + math.log10(n)) * LOG2_10) / LOG2_10
-                values.append((at if n else -at, part, math.log10((n or 0) + ADDED)))
-        return np.array(values)
-
-    unknown_ends = 0 if END in frequent else 1  # in each text, if there was nothing to learn from
+        """(unit, log10 of the part of the unit, log10 for the base score, row in ``gains``); a negative unit
+        marks words that may be known but aren't in the table here."""
+        words = list(words)
+        looked_up = [(0, own_counts.get(w, 0)) if w in own_units else frequent.get(w, (0, 0)) for w in words]
+        at, n = np.array(looked_up, np.int64).reshape(-1, 2).T
+        units = np.array([own_units[w] if w in own_units else _ending_unit(w) * (1 if i else -1) for w, i in zip(words, at.tolist(), strict=True)])
+        part = np.where((units >= 0) & (units < WORD_UNITS), 0, parts.log10(words, n * (at > 0)))
+        return np.column_stack((units, part, np.log10(n + ADDED), at))
+
+    unknown_ends = 0 if END in own_counts else 1  # in each text, if there was nothing to learn from
     schema = pa.schema(
         [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()),
          ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-         ("rare", pa.list_(pa.binary())), ("parts", pa.list_(pa.float32()))]
+         ("rare", pa.list_(pa.binary())), ("parts", pa.list_(pa.float32())), ("groups", pa.list_(pa.int8()))]
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,8 +456,14 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
                     units = values[:, 0].astype(np.int64)
                     at_rare = np.flatnonzero(units < 0)
                     rare = [w[i] for i in at_rare.tolist()]
-                    total_score = table[_trigrams(np.abs(units))].sum(dtype=float) + values[:, 1].sum()
-                    results.append((len(w), len(w) - len(rare) - unknown_ends, values[:, 2].sum() - len(w) * base_total, total_score, rare, values[at_rare, 1]))
+                    units = np.abs(units)
+                    contexts = _contexts(units, [len(w)])
+                    group = groups.of_pair[contexts]
+                    total_score = (
+                        table[contexts * UNITS + units].sum(dtype=float) + values[:, 1].sum()
+                        + gains[values[:, 3].astype(np.int64), group].sum(dtype=float) - log_sums[units, group].sum()
+                    )
+                    results.append((len(w), len(w) - len(rare) - unknown_ends, values[:, 2].sum() - len(w) * base_total, total_score, rare, values[at_rare, 1], group[at_rare]))
                 columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), schema.types[3:], strict=True)]
                 yield pa.record_batch([batch.column(n).slice(at, len(chunk)) for n in ("doc_id", "held_out", "row")] + columns, schema=schema)
                 at += len(chunk)
@@ -325,31 +472,29 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     scored = materialise(
         numbered.mapInArrow(
             score,
-            "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double, rare array<binary>, parts array<float>",
+            "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base double, score double, "
+            "rare array<binary>, parts array<float>, groups array<tinyint>",
         ),
         "scored-texts",
     )
     # Words that tasks didn't know were scored as unseen; here those with a count are put right.
-    seen = F.element_at(F.array(*[F.lit(float(x)) for x in log_seen]), (ending + 1).cast("int"))
-    known_words = counts.filter(is_shared & ~is_frequent).select(
-        "word",
-        (seen + F.log10("n")).alias("seen_part"),
-        (F.log10(F.col("n") + ADDED) - math.log10(ADDED)).alias("more_base"),
-    )
-    ratio = F.col("seen_part") - F.col("rare.parts")
-    more_score = F.greatest(ratio, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(ratio)))  # log10(1 + 10 ** ratio)
+    gain = F.coalesce(F.col("gains")[F.col("rare.groups").cast("int")], F.lit(0.0))
     corrections = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "parts")).alias("rare"))
+        scored.select("row", F.explode(F.arrays_zip("rare", "parts", "groups")).alias("rare"))
         .withColumn("word", F.col("rare.rare"))
-        .join(known_words, "word")
+        .join(words_known.filter(~is_frequent), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(more_score).alias("more_score"), F.sum("more_base").alias("more_base"))
+        .agg(
+            F.count("*").alias("more_known"),
+            F.sum(F.col("part") - F.col("rare.parts") + gain).alias("more_score"),
+            F.sum(F.log10(F.col("n") + ADDED) - math.log10(ADDED)).alias("more_base"),
+        )
     )
 
     def plus(column: str, more: str) -> Column:
         return F.col(column) + F.coalesce(F.col(more), F.lit(0))
 
-    return scored.drop("rare", "parts").join(corrections, "row", "left").select(
+    return scored.drop("rare", "parts", "groups").join(corrections, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -186,3 +186,30 @@ def test_invented_strings_are_less_likely_than_rare_words(make_docs):
 
 def _is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 10 == 0
+
+
+def test_context_tells_words_of_one_ending_apart(make_docs):
+    """Two made-up words, equally frequent and with one ending, each follow a word of their own."""
+    draw = random.Random(7)
+    rows = [(n, " ".join(draw.choice(["warm molika", "cold sefika"]) for _ in range(60))) for n in range(200)]
+    rows += [(n, " ".join(f"w{draw.randrange(150)}" for _ in range(400))) for n in range(200, 260)]
+    # So many frequent words that the two have no units of their own.
+    rows += [(n, " ".join(f"w{i}" for i in range(150)) * 90) for n in range(260, 264)]
+    held = [i for i in range(1000, 1200) if _is_held_out(i)][:2]
+    rows += [(held[0], "warm molika cold sefika"), (held[1], "warm sefika cold molika")]
+    scores = {r["doc_id"]: r for r in language_model.score_texts(make_docs(rows)).collect()}
+    right, wrong = (scores[i] for i in held)
+    assert right["base_score"] == pytest.approx(wrong["base_score"])
+    assert right["score"] > wrong["score"] + 1
+
+
+def test_word_vectors_follow_their_contexts():
+    """Words that occur as expected gain nothing; one that sticks to a group of contexts gains there."""
+    vectors = np.random.default_rng(3).normal(size=(language_model.GROUPS, language_model.GROUP_DIMENSIONS))
+    groups = language_model.ContextGroups(np.zeros(0, np.int64), vectors)
+    expected = np.full((2, language_model.GROUPS), 20.0)
+    counts = expected.copy()
+    counts[1] = 0
+    counts[1, 4] = 320
+    gains = groups.word_gains(counts, expected)
+    assert np.abs(gains[0]).max() < 1e-6 and gains[1].argmax() == 4 and gains[1, 4] > 1
