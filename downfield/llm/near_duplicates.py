@@ -210,6 +210,20 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return keep_rows(docs, find_near_duplicates(docs, threshold), text_node())
 
 
+def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the sorted distinct shingles of their ``text``, 8 bytes each, in its place."""
+    known = WordRows(hash_words)
+    for batch in batches:
+        at, others = 0, [name for name in batch.schema.names if name != "text"]
+        for chunk in chunks(map(str, batch.column("text"))):
+            words = [text.encode().split() for text in chunk]
+            known.learn(words)
+            values, counts = shingles([known.of(w) if w else np.zeros(0, np.uint64) for w in words])
+            sets = [np.unique(part).tobytes() for part in np.split(values, np.cumsum(counts)[:-1])]
+            yield pa.record_batch([*(batch.column(n).slice(at, len(chunk)) for n in others), pa.array(sets, pa.binary())], [*others, "shingles"])
+            at += len(chunk)
+
+
 def _compare(docs: DataFrame, texts: DataFrame, families: DataFrame, threshold: float) -> DataFrame:
     """Compare the texts of each family: node, links (other texts that it is linked to) and top, a text
     that stands for those it is connected with. A text comes once for each pair of blocks that it is in."""
@@ -226,23 +240,25 @@ def _compare(docs: DataFrame, texts: DataFrame, families: DataFrame, threshold:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
         F.col("text"),
     )
+    # Members grow with the documents, so they are never broadcast, however few they are.
+    told = own_text.join(members.hint("merge"), ["id", "node"]).select("node", "marks", "component", "own", "blocks", "text")
+    # A text of a large family goes to many tasks, so its shingles are worked out before.
     dealt = (
-        # Members grow with the documents, so they are never broadcast, however few they are.
-        own_text.join(members.hint("merge"), ["id", "node"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        told.mapInArrow(_distinct_shingles, "node binary, marks binary, component binary, own long, blocks long, shingles binary")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(
             F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
             F.when(F.col("own") == F.col("other"), 0).otherwise(F.when(F.col("own") < F.col("other"), 1).otherwise(2)).alias("side"),
             "node",
             "marks",
-            "text",
+            "shingles",
         )
     )
     least = least_matches(threshold)
     schema = pa.schema([("node", pa.binary()), ("links", pa.int64()), ("top", pa.binary())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, task, group = WordRows(hash_words), None, {}
+        task, group = None, {}
 
         def finish() -> Iterator[pa.RecordBatch]:
             nodes = sorted(group)
@@ -258,14 +274,12 @@ def _compare(docs: DataFrame, texts: DataFrame, families: DataFrame, threshold:
                 )
 
         for batch in batches:
-            for number, side, node, marks, text in zip(*(batch.column(n).to_pylist() for n in ("task", "side", "node", "marks", "text")), strict=True):
+            for number, side, node, marks, own in zip(*(batch.column(n).to_pylist() for n in ("task", "side", "node", "marks", "shingles")), strict=True):
                 if number != task:
                     yield from finish()
                     task, group = number, {}
                 if node not in group:  # repeated rows
-                    words = text.encode().split()
-                    known.learn([words])
-                    group[node] = side, marks, np.unique(shingles([known.of(words)])[0])
+                    group[node] = side, marks, np.frombuffer(own, np.uint64)
         yield from finish()
 
     return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "node binary, links long, top binary")

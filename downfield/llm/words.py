@@ -48,16 +48,23 @@ class WordValues(dict):
 
 
 class WordRows(WordValues):
-    """Words with several numbers each, kept as rows of an array."""
+    """Words with several numbers each, kept as rows of an array, which has room for more rows so that adding a
+    few words doesn't copy all others."""
 
     def __init__(self, evaluate: Callable[[list], np.ndarray], most: int = KNOWN_WORDS):
         super().__init__(self._add, most)
         self.rows_of, self.rows = evaluate, None
 
     def _add(self, words: list) -> range:
-        new = self.rows_of(words)
-        self.rows = new if self.rows is None or not self else np.concatenate((self.rows, new))
-        return range(len(self.rows) - len(new), len(self.rows))
+        new, start = self.rows_of(words), len(self)
+        end = start + len(new)
+        if self.rows is None or end > len(self.rows):
+            rows = np.empty((max(end, 2 * start), *new.shape[1:]), new.dtype)
+            if start:
+                rows[:start] = self.rows[:start]
+            self.rows = rows
+        self.rows[start:end] = new
+        return range(start, end)
 
     def of(self, words: Sequence) -> np.ndarray:
         """One row for each of ``words``, which must have been learnt."""
