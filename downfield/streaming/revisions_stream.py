@@ -1,50 +1,33 @@
 """Counting, while slices land, how often later copies of a play changed its content.
 
-Every play has state of its own: the best copy of each of its landings, in the order of landing. A slice
+A streaming aggregation keeps the different copies of every play, with the time that each landed. A slice
 that arrives late takes its place among the landings before it, so arrival order doesn't matter and
-nothing is ever dropped. The state holds one copy of each play for each time it landed, on disk and not in
-memory.
+nothing is ever dropped. The state is on disk and not in memory.
 
-A play's row goes to Spark's Parquet sink again whenever it changes, with a higher version. The sink takes
-every batch exactly once, also after a stop; readers take the newest version of each play.
+Whenever copies of a play arrive, its row is written again, to a folder of that batch. A batch that stops
+half-way is done again and replaces its folder; readers take the newest row of each play.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import Any
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from downfield.operators.plays import has_keys
 from downfield.schema import FEED_SCHEMA, KEY_COLUMNS, SOURCE_COLUMNS
+from downfield.sources.tables import last_complete_batch, write_batch
 from downfield.streaming.outcomes_stream import use_disk_backed_state
 from downfield.streaming.plays_stream import feed_stream
 
-# The counter runs in executor Python workers; ship this module's code with the task so workers need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The fields in which copies of a play can differ.
 CONTENT = [c for c in SOURCE_COLUMNS if c not in KEY_COLUMNS]
 # A copy's values in the order in which copies of one landing are compared; the text counts last.
 COPY_COLUMNS = ["team_key", *[c for c in CONTENT if c != "playText"], "year", "week", "playText"]
-COPY_TYPE = StructType([FEED_SCHEMA[c] for c in COPY_COLUMNS])
 
-STATE = StructType(
-    [
-        StructField("version", LongType()),
-        StructField("landings", ArrayType(StructType([StructField("landed", LongType()), StructField("copy", COPY_TYPE)]))),
-    ]
-)
 RESULT = StructType(
     [
         *[FEED_SCHEMA[c] for c in KEY_COLUMNS],
@@ -52,64 +35,44 @@ RESULT = StructType(
         StructField("revisions", LongType()),
         StructField("revised_fields", ArrayType(StringType())),
         StructField("last_revised", LongType()),
-        StructField("version", LongType()),
+        StructField("batch", LongType()),
     ]
 )
 
 
-def plain(struct: Any) -> Any:
-    """A struct, which comes as a dictionary or a row, as a tuple of its values."""
-    if isinstance(struct, dict | tuple):
-        return tuple(map(plain, struct.values() if isinstance(struct, dict) else struct))
-    return struct
-
-
-def comparable(value: Any) -> tuple:
-    """A value as Spark orders it: null lowest, NaN highest and equal to itself, structs field by field."""
-    if value is None:
-        return (0,)
-    if isinstance(value, tuple):
-        return (1, tuple(map(comparable, value)))
-    if isinstance(value, float) and math.isnan(value):
-        return (2,)
-    return (1, value)
-
-
-def count_revisions(landings: list[tuple[int, tuple]]) -> tuple[int, list[str], int | None]:
-    """Of a play's (landing time, copy) in order: how many differ in content from the one before, the names of
-    all fields that did, and the time of the last such landing."""
-    revisions, fields, last = 0, set(), None
-    for (_, before), (landed, copy) in pairwise(landings):
-        pairs = zip(COPY_COLUMNS, before, copy, strict=True)
-        changed = {name for name, old, new in pairs if name in CONTENT and comparable(old) != comparable(new)}
-        if changed:
-            revisions, last = revisions + 1, landed
-            fields |= changed
-    return revisions, sorted(fields), last
-
-
-class RevisionCounter(StatefulProcessor):
-    """Keeps the landings of one play and reports its revisions when they change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.play = handle.getValueState("play", STATE)
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        version, stored = self.play.get() or (0, [])
-        landings = dict(map(plain, stored))
-        changed = False
-        for row in rows:
-            landed, copy = row["landed"], plain(row["copy"])
-            if landed not in landings or comparable(copy) > comparable(landings[landed]):
-                landings[landed], changed = copy, True
-        if changed:
-            in_order = sorted(landings.items(), key=lambda landing: landing[0])
-            self.play.update((version + 1, in_order))
-            revisions, fields, last = count_revisions(in_order)
-            yield Row(*RESULT.names)(*key, len(in_order), revisions, fields, last, version + 1)
-
-    def close(self) -> None:
-        pass
+def collect_copies(copies: DataFrame) -> DataFrame:
+    """The different copies of each play among the feed rows ``copies``: the key and ``copies``."""
+    copy = F.struct(F.unix_micros("landed_at").alias("landed"), F.struct(*COPY_COLUMNS).alias("copy"))
+    return copies.groupBy(*KEY_COLUMNS).agg(F.collect_set(copy).alias("copies"))
+
+
+def count_revisions(plays: DataFrame) -> DataFrame:
+    """For each play with its ``copies``: its landings, how many differ in content from the one before, the names
+    of all fields that did, and the time of the last such landing."""
+    ordered = plays.select(*KEY_COLUMNS, F.array_sort("copies").alias("copies"))
+
+    def is_best(copy: Column, at: Column) -> Column:
+        """Whether a copy is the greatest of its landing, so that the next one has another time."""
+        return (at == F.size("copies") - 1) | ~F.get("copies", at + 1)["landed"].eqNullSafe(copy["landed"])
+
+    best = ordered.select(*KEY_COLUMNS, F.filter("copies", is_best).alias("best"))
+
+    def change(later: Column, at: Column) -> Column:
+        before = F.get("best", at)["copy"]
+        names = [F.when(~later["copy"][c].eqNullSafe(before[c]), F.lit(c)) for c in CONTENT]
+        return F.struct(later["landed"].alias("landed"), F.array_compact(F.array(*names)).alias("fields"))
+
+    changes = F.transform(F.slice("best", F.lit(2), F.size("best")), change)
+    revised = best.select(
+        *KEY_COLUMNS, F.size("best").cast("long").alias("landings"), F.filter(changes, lambda c: F.size(c["fields"]) > 0).alias("revised")
+    )
+    return revised.select(
+        *KEY_COLUMNS,
+        "landings",
+        F.size("revised").cast("long").alias("revisions"),
+        F.array_sort(F.array_distinct(F.flatten("revised.fields"))).alias("revised_fields"),
+        F.try_element_at("revised", F.lit(-1))["landed"].alias("last_revised"),
+    )
 
 
 @dataclass(frozen=True)
@@ -134,13 +97,10 @@ def start_revisions_stream(
     landed and stops; otherwise it keeps running."""
     use_disk_backed_state(spark)
     copies = feed_stream(spark, landing_dir, max_files_per_trigger).filter(has_keys())
-    keyed = copies.select(*KEY_COLUMNS, F.unix_micros("landed_at").alias("landed"), F.struct(*COPY_COLUMNS).alias("copy"))
-    results = keyed.groupBy(*KEY_COLUMNS).transformWithState(RevisionCounter(), RESULT, "Append", "None")
     writer = (
-        results.writeStream.format("parquet")
-        .option("path", paths.results)
+        collect_copies(copies).writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
+        .foreachBatch(lambda plays, batch: write_batch(count_revisions(plays), paths.results, batch))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -155,8 +115,11 @@ def run_revisions_stream_until_caught_up(
 def read_revisions(spark: SparkSession, paths: RevisionsPaths) -> DataFrame:
     """One row per play: its landings, how many of them changed its content, the fields that changed, and
     when that last happened."""
-    newest = F.max_by(F.struct("landings", "revisions", "revised_fields", "last_revised"), "version").alias("newest")
+    last = last_complete_batch(spark, paths.results)
+    if last is None:
+        raise FileNotFoundError(f"no batch has been completed under {paths.root}")
+    newest = F.max_by(F.struct("landings", "revisions", "revised_fields", "last_revised"), "batch").alias("newest")
     return (
-        spark.read.schema(RESULT).parquet(paths.results).groupBy(*KEY_COLUMNS).agg(newest)
+        spark.read.schema(RESULT).parquet(paths.results).filter(F.col("batch") <= last).groupBy(*KEY_COLUMNS).agg(newest)
         .select(*KEY_COLUMNS, "newest.landings", "newest.revisions", "newest.revised_fields", F.timestamp_micros("newest.last_revised").alias("last_revised_at"))
     )

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from downfield.schema import FEED_SCHEMA, SOURCE_COLUMNS
 from downfield.sources.tables import read_table
-from downfield.streaming.revisions_stream import RevisionsPaths, read_revisions, run_revisions_stream_until_caught_up
+from downfield.streaming.revisions_stream import (
+    RevisionsPaths,
+    collect_copies,
+    count_revisions,
+    read_revisions,
+    run_revisions_stream_until_caught_up,
+)
 from helpers import feed, play
 
 T0 = dt.datetime(2024, 9, 2)
@@ -81,3 +87,11 @@ def test_revisions_of_the_feed_in_any_order(spark, sf0001, tmp_path):
     parts = [0, 1, 2]
     random.Random(1).shuffle(parts)
     assert _stream(spark, tmp_path, [raw.filter(slices == part) for part in parts]) == expected
+
+
+def test_revisions_are_counted_without_python_workers(spark):
+    """Made-up copies of one play; a call of Python for every play would take most of the time."""
+    rows = feed(spark, [play(1, 1, "A", 1, 10, yards, landed_at=_day(yards)) for yards in (3, 4)])
+    counted = count_revisions(collect_copies(rows))
+    assert "Python" not in counted._jdf.queryExecution().toString()
+    assert [tuple(r)[2:5] for r in counted.collect()] == [(2, 1, ["yardsGained"])]
