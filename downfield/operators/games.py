@@ -69,6 +69,8 @@ def team_strength(results: DataFrame, precision: float = 1e-8, steps: int = 4) -
     ).select("season", F.col("loser").alias("team"), F.col("winner").alias("to"), (F.lit(FROM_WINS) * F.col("times") / F.col("losses")).alias("part"))
     kept = records.select("season", "team", F.col("team").alias("to"), F.lit(None).cast("double").alias("part"))
     ways = passed.unionByName(kept).checkpoint()
+    # Every round would broadcast the games again, through the driver, so they are merged with the teams instead.
+    ways = ways.hint("merge")
     state = records.select("season", "team", F.lit(1.0).alias("arrived"), F.lit(1.0).alias("total"))
     while True:
         for _ in range(steps):

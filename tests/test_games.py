@@ -77,6 +77,22 @@ def test_strengths_are_those_of_a_dense_solution(spark):
         assert all(got[season][t]["rank"] == 1 + sum(o > s + 1e-5 for o in expected.values()) for t, s in expected.items())
 
 
+def test_rounds_of_strength_send_no_table_through_the_driver(spark, monkeypatch):
+    """Made-up results; the first two checkpoints hold the teams and their games, the others are rounds."""
+    results, plans = spark.createDataFrame([(1, "A", "B", "A"), (1, "B", "C", "B"), (1, "A", "C", "C")], RESULTS), []
+    checkpoint = type(results).checkpoint
+
+    def noted(table):
+        done = checkpoint(table)
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(type(results), "checkpoint", noted)
+    team_strength(results, precision=10.0)
+    assert len(plans) > 2
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans[2:])
+
+
 def test_strengths_of_the_feed_average_one(spark, sf001):
     strengths = queries.team_strength(spark, sf001).toPandas()
     assert np.allclose(strengths.groupby("season")["strength"].mean(), 1)
