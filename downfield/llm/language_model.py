@@ -21,21 +21,21 @@ from __future__ import annotations
 import math
 import pickle
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downfield.llm.labelled import held_out
 from downfield.llm.staging import materialise, text_or_empty
-from downfield.llm.words import WordRows, WordValues, chunks
 
-END = b"\n"  # the token after the last word; no word has white space in it
+END = b""  # the token after the last word; no word is empty
+EDGE = b"\n"  # stands around words when they are spelt; no word has white space in it
 WORD_UNITS = 96  # END is the first of them
 ENDING_UNITS = 64
 UNITS = WORD_UNITS + ENDING_UNITS
@@ -47,6 +47,8 @@ NOTABLE_SHARE = 1e-4
 # A word with at least this share of all tokens is looked up in tasks, so at most its inverse are sent
 # there; the counts of other words come by a join.
 FREQUENT_SHARE = 1e-6
+# Bytes of text that are cut into tokens at a time; bounds memory only.
+SLICE_BYTES = 4_000_000
 ADDED = 0.1  # added to every count in the base score, and to those of byte pairs
 LOG2_10 = math.log2(10)
 
@@ -58,19 +60,43 @@ def tokens(text: str) -> list[bytes]:
     return words
 
 
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive texts, about ``most`` bytes at a time."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // most)) + 1
+    for start, end in pairwise((0, *cuts.tolist(), len(texts))):
+        if start < end:
+            yield texts.slice(start, end - start)
+
+
+def cut_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What ``tokens`` gives for each of ``texts``, one after another, and where each text's tokens start."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # With a space after its last word, a text's last part is the empty one, which is END.
+    parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, pc.if_else(pc.equal(trimmed, ""), "", " "), ""))
+    return parts.flatten().cast(pa.binary()), parts.offsets.to_numpy()[:-1].astype(np.int64)
+
+
 def _ending_unit(word: bytes) -> int:
     return WORD_UNITS + zlib.crc32(word[-2:]) % ENDING_UNITS
 
 
-def _unit_values(own: dict[bytes, int]) -> WordValues:
-    return WordValues(lambda words: [own[w] if w in own else _ending_unit(w) for w in words])
+def _ending_units(words: pa.Array) -> np.ndarray:
+    endings = pc.binary_slice(words, -2).dictionary_encode()
+    return np.array(list(map(_ending_unit, endings.dictionary.to_pylist())), np.int64)[endings.indices.to_numpy()]
 
 
-def _contexts(units: np.ndarray, lengths: list[int]) -> np.ndarray:
+def _units(words: pa.Array, own_units: dict[bytes, int]) -> np.ndarray:
+    """The unit of each word; ``own_units`` are numbered from 0 in their order."""
+    own = pc.index_in(words, pa.array(own_units, pa.binary())).fill_null(-1).to_numpy()
+    return np.where(own < 0, _ending_units(words), own)
+
+
+def _contexts(units: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The two units before each token of consecutive texts, as one number; before a text stands END twice."""
     first, second = np.concatenate(((0, 0), units[:-2])), np.concatenate(((0,), units[:-1]))
     first = first[: len(units)]
-    first[np.cumsum(lengths) - lengths] = 0
+    first[starts] = 0
     return first * UNITS + second
 
 
@@ -78,21 +104,12 @@ def frequent_words(texts: DataFrame, most: int) -> list[bytes]:
     """About the ``most`` most frequent words of ``texts`` (text), END left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def notable() -> pa.RecordBatch:
-            least = counts.total() * NOTABLE_SHARE
-            some = {w: n for w, n in counts.items() if n >= least}
-            return pa.record_batch([pa.array(some.keys(), pa.binary()), pa.array(some.values(), pa.int64())], ["word", "n"])
-
         for batch in batches:
-            for chunk in chunks(map(str, batch.column("text"))):
-                for text in chunk:
-                    counts.update(text.encode().lower().split())
-                if len(counts) > 500_000:
-                    yield notable()
-                    counts.clear()
-        yield notable()
+            for some in slices(batch.column("text")):
+                words, _ = cut_texts(some)
+                values, n = words.value_counts().flatten()
+                notable = pc.and_(pc.not_equal(values, END), pc.greater_equal(n, (len(words) - len(some)) * NOTABLE_SHARE))
+                yield pa.record_batch([values.filter(notable), n.filter(notable)], ["word", "n"])
 
     counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
@@ -103,14 +120,12 @@ def count_trigrams(texts: DataFrame, own_units: dict[bytes, int]) -> DataFrame:
     UNITS ** 3 rows, and no task sends more than that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit_of, counts = _unit_values(own_units), np.zeros(UNITS**3, np.int64)
+        counts = np.zeros(UNITS**3, np.int64)
         for batch in batches:
-            for chunk in chunks(map(str, batch.column("text"))):
-                words = [tokens(text) for text in chunk]
-                unit_of.learn(words)
-                lengths = list(map(len, words))
-                units = np.fromiter(map(unit_of.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
-                np.add.at(counts, _contexts(units, lengths) * UNITS + units, 1)
+            for some in slices(batch.column("text")):
+                words, starts = cut_texts(some)
+                units = _units(words, own_units)
+                np.add.at(counts, _contexts(units, starts) * UNITS + units, 1)
         some = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["trigram", "n"])
 
@@ -123,41 +138,36 @@ def count_words(texts: DataFrame, own_units: dict[bytes, int], groups: np.ndarra
     names = [f"g{g}" for g in range(GROUPS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: dict[bytes, int] = {}
-        units, counts = np.zeros(0, np.int64), np.zeros((0, GROUPS), np.int32)
-
-        def send() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(rows.keys(), pa.binary()), *map(pa.array, counts[: len(rows)].T.copy())], ["word", *names])
-
         for batch in batches:
-            for chunk in chunks(map(str, batch.column("text"))):
-                words = [tokens(text) for text in chunk]
-                new = list(set().union(*words).difference(rows))
-                rows.update(zip(new, range(len(rows), len(rows) + len(new)), strict=True))
-                units = np.concatenate((units, np.array([own_units[w] if w in own_units else _ending_unit(w) for w in new], np.int64)))
-                counts = np.concatenate((counts, np.zeros((len(new), GROUPS), np.int32)))
-                lengths = list(map(len, words))
-                at = np.fromiter(map(rows.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
-                np.add.at(counts.reshape(-1), at * GROUPS + groups[_contexts(units[at], lengths)], 1)
-                if len(rows) > 500_000:
-                    yield send()
-                    rows.clear()
-                    units, counts = units[:0], counts[:0]
-        yield send()
+            # Larger slices repeat fewer words, which are summed afterwards.
+            for some in slices(batch.column("text"), 4 * SLICE_BYTES):
+                words, starts = cut_texts(some)
+                words = words.dictionary_encode()
+                at = words.indices.to_numpy()
+                units = _units(words.dictionary, own_units)[at]
+                counts = np.zeros((len(words.dictionary), GROUPS), np.int32)
+                np.add.at(counts.reshape(-1), at.astype(np.int64) * GROUPS + groups[_contexts(units, starts)], 1)
+                yield pa.record_batch([words.dictionary, *map(pa.array, counts.T.copy())], ["word", *names])
 
     counted = texts.mapInArrow(count, "word binary, " + ", ".join(f"{name} int" for name in names))
     summed = counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in names])
     return summed.select("word", sum((F.col(name) for name in names[1:]), F.col(names[0])).alias("n"), *names)
 
 
+def _spelt(words: pa.Array) -> np.ndarray:
+    """The bytes of all ``words``, with EDGE around every word."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), EDGE)[0].as_py()
+    return np.frombuffer(EDGE + joined + EDGE, np.uint8)
+
+
 def count_byte_pairs(words: DataFrame) -> np.ndarray:
-    """How often each byte stands before each other one in ``words`` (word), with END around every word:
+    """How often each byte stands before each other one in ``words`` (word), with EDGE around every word:
     one row for each second byte."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(256**2, np.int64)
         for batch in batches:
-            text = np.frombuffer(END + END.join(batch.column("word").to_pylist()) + END, np.uint8).astype(np.int64)
+            text = _spelt(batch.column("word")).astype(np.int64)
             counts += np.bincount(text[1:] * 256 + text[:-1], minlength=256**2)
         some = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["pair", "n"])
@@ -175,34 +185,33 @@ class Spelling:
 
     def __init__(self, pairs: np.ndarray, own: Iterable[bytes]):
         possible = np.array([bytes([b]).lower() == bytes([b]) and not bytes([b]).isspace() for b in range(256)])
-        possible[END[0]] = True
+        possible[EDGE[0]] = True
         chances = np.where(possible, pairs + ADDED, 0)
-        chances[END[0], END[0]] = 0  # no word is empty
+        chances[EDGE[0], EDGE[0]] = 0  # no word is empty
         chances /= chances.sum(1, keepdims=True)
         with np.errstate(divide="ignore"):
             self.logs = np.log10(chances)
         sums = np.zeros(ENDING_UNITS)
-        letters = [b for b in np.flatnonzero(possible).tolist() if b != END[0]]
+        letters = [b for b in np.flatnonzero(possible).tolist() if b != EDGE[0]]
         for last in letters:
-            for before in (END[0], *letters):
-                ending = bytes([last]) if before == END[0] else bytes([before, last])
-                sums[_ending_unit(ending) - WORD_UNITS] += chances[END[0], last] * chances[last, before]
-        own = [w for w in own if w != END]
-        for word, log in zip(own, self._logs(own), strict=True):
-            sums[_ending_unit(word) - WORD_UNITS] -= 10**log
+            for before in (EDGE[0], *letters):
+                ending = bytes([last]) if before == EDGE[0] else bytes([before, last])
+                sums[_ending_unit(ending) - WORD_UNITS] += chances[EDGE[0], last] * chances[last, before]
+        own = pa.array([w for w in own if w != END], pa.binary())
+        np.subtract.at(sums, _ending_units(own) - WORD_UNITS, 10 ** self._logs(own))
         self.log_sums = np.log10(sums)
 
-    def _logs(self, words: list[bytes]) -> np.ndarray:
-        if not words:
+    def _logs(self, words: pa.Array) -> np.ndarray:
+        if not len(words):
             return np.zeros(0)
-        text = np.frombuffer(END + END.join(words) + END, np.uint8)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        text = _spelt(words)
+        lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
         return np.add.reduceat(self.logs[text[1:], text[:-1]], np.cumsum(lengths) - lengths)
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
+    def log10(self, words: pa.Array | Sequence[bytes]) -> np.ndarray:
         """log10 of the part that each word has of all possible words of its ending unit."""
-        units = np.fromiter(map(_ending_unit, words), np.int64, len(words)) - WORD_UNITS
-        return self._logs(words) - self.log_sums[units]
+        words = words if isinstance(words, pa.Array) else pa.array(words, pa.binary())
+        return self._logs(words) - self.log_sums[_ending_units(words) - WORD_UNITS]
 
 
 @dataclass
@@ -358,9 +367,9 @@ class WordParts:
     single: np.ndarray
     spelling: Spelling
 
-    def log10(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+    def log10(self, words: pa.Array, counts: np.ndarray | int) -> np.ndarray:
         """log10 of the parts of ``words``, seen ``counts`` times; those of all possible words of a unit add up to 1."""
-        at = np.fromiter(map(_ending_unit, words), np.int64, len(words)) - WORD_UNITS
+        at = _ending_units(words) - WORD_UNITS
         unseen = np.where(self.sizes > 0, (self.single + 0.5) / (self.sizes + 1), 1)[at]
         with np.errstate(divide="ignore"):
             seen = np.log10((1 - unseen) * counts / np.maximum(self.sizes, 1)[at])
@@ -374,18 +383,15 @@ def fit_words(counts: DataFrame, parts: WordParts, in_groups: np.ndarray, groups
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            often = np.flatnonzero(n >= LEAST_SEEN)
-            at = np.fromiter((_ending_unit(words[i]) for i in often), np.int64, len(often)) - WORD_UNITS
+            words, n = batch.column("word"), batch.column("n").to_numpy()
+            often = n >= LEAST_SEEN
+            at = _ending_units(words)[often] - WORD_UNITS
             by_group = np.column_stack([batch.column(f"g{g}").to_numpy()[often] for g in range(GROUPS)])
             expected = in_groups[at] * (n[often] / parts.sizes[at])[:, None]
-            gains: list[np.ndarray | None] = [None] * len(words)
-            for i, gain in zip(often.tolist(), (groups.word_gains(by_group, expected) / math.log(10)).astype(np.float32), strict=True):
-                gains[i] = gain
-            yield pa.record_batch(
-                [batch.column("word"), batch.column("n"), pa.array(parts.log10(words, n)), pa.array(gains, pa.list_(pa.float32()))],
-                ["word", "n", "part", "gains"],
-            )
+            gains = (groups.word_gains(by_group, expected) / math.log(10)).astype(np.float32)
+            ends = np.concatenate(((0,), np.cumsum(often) * GROUPS)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(gains.ravel()), mask=pa.array(~often))
+            yield pa.record_batch([words, batch.column("n"), pa.array(parts.log10(words, n)), lists], ["word", "n", "part", "gains"])
 
     return counts.mapInArrow(fit, "word binary, n long, part double, gains array<float>")
 
@@ -423,50 +429,47 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     is_frequent = F.col("n") >= max(total * FREQUENT_SHARE, 2)
     found = words_known.filter(is_frequent).withColumn("gains", F.coalesce("gains", F.array_repeat(F.lit(0.0).cast("float"), GROUPS))).toArrow()
-    frequent = {w: (i, n) for i, (w, n) in enumerate(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True), 1)}
-    gains = np.concatenate((np.zeros((1, GROUPS), np.float32), found["gains"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)))
-
-    def frequent_values(words: Iterable[bytes]) -> np.ndarray:
-        """(unit, log10 of the part of the unit, log10 for the base score, row in ``gains``); a negative unit
-        marks words that may be known but aren't in the table here."""
-        words = list(words)
-        looked_up = [(0, own_counts.get(w, 0)) if w in own_units else frequent.get(w, (0, 0)) for w in words]
-        at, n = np.array(looked_up, np.int64).reshape(-1, 2).T
-        units = np.array([own_units[w] if w in own_units else _ending_unit(w) * (1 if i else -1) for w, i in zip(words, at.tolist(), strict=True)])
-        part = np.where((units >= 0) & (units < WORD_UNITS), 0, parts.log10(words, n * (at > 0)))
-        return np.column_stack((units, part, np.log10(n + ADDED), at))
+    # What tasks look up: words with units of their own, frequent ones, and a last row for all others.
+    looked_up = pa.concat_arrays([pa.array(own_units, pa.binary()), found["word"].combine_chunks().cast(pa.binary())])
+    own, no_gains = len(own_units), np.zeros((1, GROUPS), np.float32)
+    looked_up_units = np.concatenate((np.arange(own), _ending_units(looked_up[own:]), (0,)))
+    looked_up_parts = np.concatenate((np.zeros(own), found["part"].to_numpy(), (0,)))
+    looked_up_base = np.log10(np.concatenate(([own_counts.get(w, 0) for w in own_units], found["n"].to_numpy(), (0,))) + ADDED)
+    gains = np.concatenate((no_gains.repeat(own, 0), found["gains"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS), no_gains))
 
     unknown_ends = 0 if END in own_counts else 1  # in each text, if there was nothing to learn from
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()),
-         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-         ("rare", pa.list_(pa.binary())), ("parts", pa.list_(pa.float32())), ("groups", pa.list_(pa.int8()))]
-    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known = model.log10_table(), WordRows(frequent_values)
+        table = model.log10_table()
         for batch in batches:
-            at = 0
-            for chunk in chunks(map(str, batch.column("text"))):
-                words = [tokens(text) for text in chunk]
-                known.learn(words)
-                results = []
-                for w in words:
-                    values = known.of(w)
-                    units = values[:, 0].astype(np.int64)
-                    at_rare = np.flatnonzero(units < 0)
-                    rare = [w[i] for i in at_rare.tolist()]
-                    units = np.abs(units)
-                    contexts = _contexts(units, [len(w)])
-                    group = groups.of_pair[contexts]
-                    total_score = (
-                        table[contexts * UNITS + units].sum(dtype=float) + values[:, 1].sum()
-                        + gains[values[:, 3].astype(np.int64), group].sum(dtype=float) - log_sums[units, group].sum()
-                    )
-                    results.append((len(w), len(w) - len(rare) - unknown_ends, values[:, 2].sum() - len(w) * base_total, total_score, rare, values[at_rare, 1], group[at_rare]))
-                columns = [pa.array(c, t) for c, t in zip(zip(*results, strict=True), schema.types[3:], strict=True)]
-                yield pa.record_batch([batch.column(n).slice(at, len(chunk)) for n in ("doc_id", "held_out", "row")] + columns, schema=schema)
-                at += len(chunk)
+            done = 0
+            for some in slices(batch.column("text")):
+                words, starts = cut_texts(some)
+                at = pc.index_in(words, looked_up).fill_null(-1).to_numpy()
+                at_rare = np.flatnonzero(at < 0)
+                rare = words.take(pa.array(at_rare))
+                units, values = looked_up_units[at], looked_up_parts[at]
+                rare_parts = parts.log10(rare, 0)
+                units[at_rare], values[at_rare] = _ending_units(rare), rare_parts
+                contexts = _contexts(units, starts)
+                group = groups.of_pair[contexts]
+                values += table[contexts * UNITS + units]
+                values += gains[at, group] - log_sums[units, group]
+                n_tokens = np.diff(starts, append=len(words))
+                rare_ends = np.searchsorted(at_rare, np.append(starts, len(words))).astype(np.int32)
+                results = (
+                    n_tokens,
+                    n_tokens - np.diff(rare_ends) - unknown_ends,
+                    np.add.reduceat(looked_up_base[at], starts) - n_tokens * base_total,
+                    np.add.reduceat(values, starts),
+                )
+                of_rare = (rare, pa.array(rare_parts.astype(np.float32)), pa.array(group[at_rare].astype(np.int8)))
+                lists = [pa.ListArray.from_arrays(pa.array(rare_ends), values) for values in of_rare]
+                yield pa.record_batch(
+                    [batch.column(n).slice(done, len(some)) for n in ("doc_id", "held_out", "row")] + [*map(pa.array, results), *lists],
+                    ["doc_id", "held_out", "row", "n_tokens", "n_known", "base", "score", "rare", "parts", "groups"],
+                )
+                done += len(some)
 
     numbered = rows.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("row", F.monotonically_increasing_id())
     scored = materialise(

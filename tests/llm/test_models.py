@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from downfield.llm import language_model
@@ -142,6 +143,17 @@ def test_base_scores_are_exact(scored):
         assert abs(r["base_score"] - base) < 1e-6 * max(1, abs(base)) and r["score"] < 0
 
 
+def test_many_texts_are_cut_at_once(odd_rows):
+    texts = [r[1] or "" for r in odd_rows] + ["", " ", "\t a B\x0b\x0cc\x1c\x85  É ", "x", "".join(map(chr, range(300)))]
+    slices = list(language_model.slices(pa.array(texts), 20))
+    assert len(slices) > 1 and [t for some in slices for t in some.to_pylist()] == texts
+    for some in (*slices, pa.array(texts)):
+        expected = [language_model.tokens(t) for t in some.to_pylist()]
+        words, starts = language_model.cut_texts(some)
+        assert words.to_pylist() == [w for of_text in expected for w in of_text]
+        assert starts.tolist() == [sum(map(len, expected[:n])) for n in range(len(expected))]
+
+
 def test_the_end_of_a_text_is_counted_however_rare(make_docs):
     training, held = ([i for i in range(100) if _is_held_out(i) == out] for out in (False, True))
     rows = {r["held_out"]: r for r in language_model.score_texts(make_docs([(training[0], "a b"), (held[0], "a")])).collect()}
