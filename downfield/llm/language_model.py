@@ -140,7 +140,7 @@ def count_words(texts: DataFrame, own_units: dict[bytes, int], groups: np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Larger slices repeat fewer words, which are summed afterwards.
-            for some in slices(batch.column("text"), 4 * SLICE_BYTES):
+            for some in slices(batch.column("text"), 2 * SLICE_BYTES):
                 words, starts = cut_texts(some)
                 words = words.dictionary_encode()
                 at = words.indices.to_numpy()
